@@ -52,3 +52,15 @@ def fit_decimal(col: Column | str, dtype: DecimalType, name: str = "value") -> C
         F.abs(rounded) >= F.lit(limit),
         F.raise_error(F.concat(F.lit(f"{name} does not fit decimal({dtype.precision},{dtype.scale}): "), rounded.cast("string"))),
     ).otherwise(rounded).cast(dtype)
+
+
+def mean_as_double(col: Column | str) -> Column:
+    """Mean of the non-NULL values: the exact (decimal) sum as a double over
+    the count; NULL when there are none. Independent of row order."""
+    c = _col(col)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+
+
+def ratio_as_double(numerator: Column | str, denominator: Column | str) -> Column:
+    """numerator / denominator in double precision; NULL when the denominator is 0 or NULL."""
+    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

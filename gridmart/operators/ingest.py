@@ -231,7 +231,7 @@ INGEST_PRODUCTS_SQL = f"WITH {LANDED_PRODUCTS_CTE}\nSELECT * FROM landed_product
 INGEST_STORES_SQL = f"WITH {LANDED_STORES_CTE}\nSELECT * FROM landed_stores"
 INGEST_OUTAGE_CALENDAR_SQL = f"WITH {LANDED_LOADSHEDDING_CTE}\nSELECT * FROM landed_loadshedding"
 
-SALES_REJECTS_SQL = f"""SELECT *, CASE
+SALES_REJECTS_SQL = f"""SELECT * FROM (SELECT *, CASE
     WHEN sale_id IS NULL THEN 'null_sale_id'
     WHEN date IS NULL THEN 'null_date'
     WHEN store_id IS NULL THEN 'null_store_id'
@@ -242,5 +242,5 @@ SALES_REJECTS_SQL = f"""SELECT *, CASE
     WHEN {clean_text_sql('sale_id')} IS NULL THEN 'blank_sale_id'
     WHEN {iso_date_sql(clean_text_sql('date'))} IS NULL THEN 'bad_date'
   END AS reason
-FROM raw_sales
-QUALIFY reason IS NOT NULL"""
+FROM raw_sales)
+WHERE reason IS NOT NULL"""
