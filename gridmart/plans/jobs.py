@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart.operators import approx as apx
 from gridmart.operators import calendar as cal
@@ -25,6 +26,7 @@ from gridmart.operators import quality as qc
 from gridmart.operators import reports as rep
 from gridmart.operators import staging as stg
 from gridmart.operators.ingest import FIXED_LOADED_AT
+from gridmart.plans import incremental, landing, refresh
 from gridmart.plans.models import ModelSet, models_from_raw
 from gridmart.sources.raw import read_raw_tables
 from gridmart.sources.warehouse import Warehouse, default_warehouse_root
@@ -302,3 +304,66 @@ def worst_outage_period(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def outage_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cal.outage_streaks(models(spark, sf_dir).stg_loadshedding)
+
+
+# -- stored runs -------------------------------------------------------------------
+
+def ingest_raw_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the four feeds into this job's warehouse; returns the stored run summary."""
+    wh = job_warehouse(spark, sf_dir, "ingest_raw_datasets")
+    landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT)
+    return wh.read(landing.SUMMARY_TABLE).select("dataset", "status", "rows_in", "rows_out", "error")
+
+
+def landed_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = job_warehouse(spark, sf_dir, "landed_row_counts")
+    run = landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT)
+    return landing.landed_row_counts(wh, run)
+
+
+def build_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = job_warehouse(spark, sf_dir, "build_models")
+    run = landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT)
+    return refresh.build_models(wh, run)
+
+
+def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = job_warehouse(spark, sf_dir, "quality_report")
+    run = landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT)
+    refresh.build_models(wh, run)
+    return refresh.run_quality_report(wh)
+
+
+def export_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = job_warehouse(spark, sf_dir, "export_marts")
+    run = landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT)
+    refresh.build_models(wh, run)
+    return refresh.export_marts(wh, wh.path("exports"))
+
+
+def end_to_end_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = job_warehouse(spark, sf_dir, "end_to_end_refresh")
+    return refresh.end_to_end_refresh(read_raw_tables(spark, sf_dir), wh, wh.path("exports"), FIXED_LOADED_AT)
+
+
+def upsert_sales_versions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge all landed deliveries into this job's current-sales table."""
+    wh = job_warehouse(spark, sf_dir, "upsert_sales_versions")
+    table = incremental.CurrentSalesTable(wh)
+    table.merge(ingest_sales(spark, sf_dir))
+    return table.current()
+
+
+def refresh_monthly_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Process deliveries quarter by quarter of arrival, refreshing only the
+    store-months each quarter touches; returns the maintained mart."""
+    wh = job_warehouse(spark, sf_dir, "refresh_monthly_mart_incremental")
+    m = models(spark, sf_dir)
+    agg = incremental.IncrementalAggregate(wh, incremental.MONTHLY_MART)
+    landed = m.landed_sales.withColumn("_period", F.date_trunc("quarter", F.col("received_at")))
+    # One entry per quarter of arrival: bounded by the time span, not by rows.
+    periods = [r[0] for r in landed.select("_period").distinct().orderBy("_period").collect()]
+    calendar = m.stg_loadshedding
+    for p in periods:
+        agg.refresh(landed.where(F.col("_period") == F.lit(p)).drop("_period"), calendar)
+    return agg.table()
