@@ -73,6 +73,16 @@ def upsert_sales_versions(landed_sales: DataFrame) -> DataFrame:
     return current_versions(version_state(landed_sales))
 
 
+def fact_sales_current(landed_sales: DataFrame, stg_loadshedding: DataFrame) -> DataFrame:
+    """The sales fact over current versions only: corrections replace the
+    originals and re-sent rows count once; a current version that fails the
+    staging rules leaves its id out."""
+    from gridmart.operators.marts import fact_sales
+    from gridmart.operators.staging import stage_sales_rows
+
+    return fact_sales(stage_sales_rows(upsert_sales_versions(landed_sales)), stg_loadshedding)
+
+
 def duplicate_sale_ids(landed_sales: DataFrame) -> DataFrame:
     """Sale ids found in two or more landed rows, with their distinct value
     versions and distinct deliveries."""
@@ -104,18 +114,34 @@ def late_arrival_profile(landed_sales: DataFrame) -> DataFrame:
 
 _VALS = ", ".join(VALUE_COLUMNS)
 
-UPSERT_SALES_VERSIONS_SQL = with_ctes(
-    [
-        LANDED_SALES_CTE,
-        """latest AS (
+LATEST_VERSIONS_CTE = """latest AS (
   SELECT * FROM landed_sales WHERE sale_id IS NOT NULL
   QUALIFY received_at = max(received_at) OVER (PARTITION BY sale_id)
-)""",
-    ],
-    f"""SELECT DISTINCT sale_id, {_VALS}, received_at FROM latest
-WHERE sale_id IN (SELECT sale_id FROM latest GROUP BY sale_id HAVING count(DISTINCT row({_VALS})) = 1)""",
+)"""
+CURRENT_SALES_CTE = f"""current_sales AS (
+  SELECT DISTINCT sale_id, {_VALS}, received_at FROM latest
+  WHERE sale_id IN (SELECT sale_id FROM latest GROUP BY sale_id HAVING count(DISTINCT row({_VALS})) = 1)
+)"""
+
+UPSERT_SALES_VERSIONS_SQL = with_ctes(
+    [LANDED_SALES_CTE, LATEST_VERSIONS_CTE, CURRENT_SALES_CTE], "SELECT * FROM current_sales"
 )
 
+
+def _fact_current_sql() -> str:
+    from gridmart.operators.marts import fact_sales_cte
+    from gridmart.operators.staging import STAGING_CTES, stg_sales_cte
+
+    return with_ctes(
+        STAGING_CTES + [LATEST_VERSIONS_CTE, CURRENT_SALES_CTE,
+                        stg_sales_cte("stg_current", "current_sales", loaded_at=False),
+                        fact_sales_cte("fact_sales_current", "stg_current")],
+        "SELECT * FROM fact_sales_current",
+    )
+
+
+FACT_SALES_CURRENT_SQL = _fact_current_sql()
+
 DUPLICATE_SALE_IDS_SQL = with_ctes(
     [LANDED_SALES_CTE],
     """SELECT sale_id, count(*) AS occurrences,

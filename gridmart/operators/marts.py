@@ -172,7 +172,9 @@ DIM_STORES_CTE = """dim_stores AS (
   FROM stg_stores
 )"""
 
-FACT_SALES_CTE = """fact_sales AS (
+def fact_sales_cte(name: str = "fact_sales", sales: str = "stg_sales") -> str:
+    """The fact as a DuckDB CTE over any staged-sales source."""
+    return f"""{name} AS (
   SELECT s.sale_id, s.sale_date, s.store_id, s.product_id, s.quantity, s.unit_price, s.unit_cost,
          s.revenue, s.cogs, s.gross_profit,
          coalesce(l.stage, 0) AS loadshed_stage,
@@ -184,9 +186,12 @@ FACT_SALES_CTE = """fact_sales AS (
          strftime(s.sale_date, '%B') AS sale_month_name,
          strftime(s.sale_date, '%A') AS sale_day_of_week,
          CASE WHEN isodow(s.sale_date) >= 6 THEN 1 ELSE 0 END AS is_weekend
-  FROM stg_sales s LEFT JOIN stg_loadshedding l ON s.sale_date = l.loadshed_date
+  FROM {sales} s LEFT JOIN stg_loadshedding l ON s.sale_date = l.loadshed_date
 )"""
 
+
+FACT_SALES_CTE = fact_sales_cte()
+
 MODEL_CTES = STAGING_CTES + [DIM_PRODUCTS_CTE, DIM_STORES_CTE, FACT_SALES_CTE]
 
 

@@ -105,19 +105,24 @@ def stg_loadshedding(landed_calendar: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the staging models, as CTE definitions.
 
-STG_SALES_CTE = f"""stg_sales AS (
+def stg_sales_cte(name: str = "stg_sales", source: str = "landed_sales", loaded_at: bool = True) -> str:
+    """Staging rules for sales as a DuckDB CTE over any landed-shape source."""
+    stamp = ",\n         _loaded_at AS loaded_at" if loaded_at else ""
+    return f"""{name} AS (
   SELECT sale_id, date AS sale_date, upper(store_id) AS store_id, upper(product_id) AS product_id,
          CAST(round_even(quantity, 0) AS INTEGER) AS quantity,
          {money_sql('unit_price')} AS unit_price,
          {money_sql('unit_cost')} AS unit_cost,
          {money_sql('revenue')} AS revenue,
          {money_sql('cogs')} AS cogs,
-         CAST({money_sql('revenue')} - {money_sql('cogs')} AS DECIMAL(10,2)) AS gross_profit,
-         _loaded_at AS loaded_at
-  FROM landed_sales
+         CAST({money_sql('revenue')} - {money_sql('cogs')} AS DECIMAL(10,2)) AS gross_profit{stamp}
+  FROM {source}
   WHERE sale_id IS NOT NULL AND date IS NOT NULL AND quantity > 0 AND revenue > 0
 )"""
 
+
+STG_SALES_CTE = stg_sales_cte()
+
 STG_PRODUCTS_CTE = f"""stg_products AS (
   SELECT upper(product_id) AS product_id, name AS product_name, category,
          {money_sql('cost')} AS unit_cost,

@@ -120,8 +120,7 @@ def upsert_sales_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_sales_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = models(spark, sf_dir)
-    current = dlv.upsert_sales_versions(m.landed_sales)
-    return marts.fact_sales(stg.stage_sales_rows(current), m.stg_loadshedding)
+    return dlv.fact_sales_current(m.landed_sales, m.stg_loadshedding)
 
 
 def duplicate_sale_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
