@@ -21,15 +21,17 @@ def to_money(col: Column | str, name: str = "value", dtype: DecimalType = MONEY)
     """Round half up to two places into a narrow decimal.
 
     NaN becomes NULL. A value too wide for the type raises an error instead of
-    turning NULL, whatever the session's ANSI setting.
+    turning NULL, whatever the session's ANSI setting. The range is checked on
+    the double, so the cast itself stays on Spark's compact decimal path.
     """
     c = _col(col)
-    wide = F.when(~F.isnan(c), c).cast(DecimalType(38, dtype.scale))
-    limit = Decimal(10) ** (dtype.precision - dtype.scale)
+    half_unit = Decimal(1).scaleb(-dtype.scale) / 2
+    bound = float(Decimal(10) ** (dtype.precision - dtype.scale) - half_unit)
+    too_wide = (F.abs(c) >= F.lit(bound)) & ~F.isnan(c)
     return F.when(
-        F.abs(wide) >= F.lit(limit),
-        F.raise_error(F.concat(F.lit(f"{name} does not fit decimal({dtype.precision},{dtype.scale}): "), wide.cast("string"))),
-    ).otherwise(wide).cast(dtype)
+        too_wide,
+        F.raise_error(F.concat(F.lit(f"{name} does not fit decimal({dtype.precision},{dtype.scale}): "), c.cast("string"))),
+    ).otherwise(c.cast(dtype)).cast(dtype)
 
 
 def half_even_int(col: Column | str) -> Column:

@@ -9,12 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmart.schemas import RAW_TABLES
 
 
+# Feeds that grow with the business; the others are bounded by catalogue
+# size or by the calendar.
+LARGE_TABLES = ("raw_sales",)
+
+
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables of one delivery folder, read lazily by name."""
+    """The raw tables of one delivery folder, read lazily by name.
+
+    spread_small_scans: when a large feed scans into fewer partitions than
+    the cluster has cores (one unsplittable file or row group), spread its
+    rows by a hash of every column so cleaning and staging use every core
+    (hash partitioning needs no per-task sort, unlike round-robin). A feed of
+    many files already scans into many partitions and is left alone.
+    """
 
     spark: SparkSession
     folder: str
+    spread_small_scans: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -31,7 +44,12 @@ class RawTables:
             # the ingest rules can report them.
             cols = [df[f.name].cast(f.dataType).alias(f.name) if f.name in present else None for f in expected]
             extra = [df[c] for c in df.columns if c not in {f.name for f in expected}]
-            return df.select(*[c for c in cols if c is not None], *extra)
+            out = df.select(*[c for c in cols if c is not None], *extra)
+            if self.spread_small_scans and name in LARGE_TABLES:
+                cores = self.spark.sparkContext.defaultParallelism
+                if out.rdd.getNumPartitions() < cores:
+                    out = out.repartition(cores, *[out[c] for c in out.columns])
+            return out
         return reader.parquet(self.path(name))
 
     @property
@@ -59,6 +77,6 @@ class RawTables:
         return self.table("stage_adjustments")
 
 
-def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
+def read_raw_tables(spark: SparkSession, folder: str, spread_small_scans: bool = True) -> RawTables:
     """Raw feed tables stored as ``<folder>/<name>.parquet``."""
-    return RawTables(spark, folder)
+    return RawTables(spark, folder, spread_small_scans)
