@@ -11,7 +11,7 @@ from gridmart.schemas import RAW_TABLES
 
 # Feeds that grow with the business; the others are bounded by catalogue
 # size or by the calendar.
-LARGE_TABLES = ("raw_sales",)
+LARGE_TABLES = {"raw_sales": "sale_id"}
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,10 @@ class RawTables:
 
     spread_small_scans: when a large feed scans into fewer partitions than
     the cluster has cores (one unsplittable file or row group), spread its
-    rows by a hash of every column so cleaning and staging use every core
-    (hash partitioning needs no per-task sort, unlike round-robin). A feed of
-    many files already scans into many partitions and is left alone.
+    rows by a hash of the feed's key so cleaning and staging use every core
+    (hash partitioning needs no per-task sort, unlike round-robin, and the
+    key column is read anyway, so column pruning is kept). A feed of many
+    files already scans into many partitions and is left alone.
     """
 
     spark: SparkSession
@@ -47,8 +48,9 @@ class RawTables:
             out = df.select(*[c for c in cols if c is not None], *extra)
             if self.spread_small_scans and name in LARGE_TABLES:
                 cores = self.spark.sparkContext.defaultParallelism
-                if out.rdd.getNumPartitions() < cores:
-                    out = out.repartition(cores, *[out[c] for c in out.columns])
+                key = LARGE_TABLES[name]
+                if key in out.columns and out.rdd.getNumPartitions() < cores:
+                    out = out.repartition(cores, out[key])
             return out
         return reader.parquet(self.path(name))
 

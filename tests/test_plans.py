@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from gridmart.operators import ingest as ing
 from gridmart.plans import jobs
+from gridmart.sources.raw import read_raw_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -29,11 +31,18 @@ def test_no_python_evaluation(spark, small_dir, name):
 
 
 def test_landing_is_narrow_and_pushes_filters(spark, small_dir):
-    text = plan_text(jobs.ingest_sales(spark, small_dir))
+    raw = read_raw_tables(spark, small_dir, spread_small_scans=False)
+    text = plan_text(ing.ingest_sales(raw.sales, ing.FIXED_LOADED_AT))
     assert "Exchange" not in text
     assert "PushedFilters" in text and "IsNotNull(sale_id)" in text
 
 
+def test_unsplittable_scans_are_spread_by_key(spark, small_dir):
+    sales = read_raw_tables(spark, small_dir).sales
+    assert sales.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "hashpartitioning(sale_id" in plan_text(sales)
+
+
 def test_calendar_is_broadcast(spark, small_dir):
     text = plan_text(jobs.fact_sales(spark, small_dir))
     assert "BroadcastHashJoin" in text
