@@ -1,8 +1,8 @@
 """Incremental upkeep of stored tables as sales deliveries arrive.
 
-CurrentSalesTable keeps current sale versions: every delivery is merged by
-sale_id into a stored version state (see gridmart.operators.deliveries), so
-merges are idempotent and order-free.
+CurrentSalesTable keeps current sale versions: every delivery adds its own
+version state (see gridmart.operators.deliveries) and reads merge them by
+sale_id, so merges are idempotent, order-free and cost O(delivery).
 
 IncrementalAggregate keeps a grouped aggregate whose groups lie within one
 month (the monthly mart, store-day revenue) equal to a full rebuild while
@@ -47,25 +47,42 @@ def _month_key(date_col: str = "sale_date") -> Column:
 
 
 class CurrentSalesTable:
-    """Stored current versions of sales, merged delivery by delivery."""
+    """Stored current versions of sales, merged delivery by delivery.
+
+    Each merge writes only the version state of its own batch, to
+    ``<name>/batch=N`` (replaced if batch N is retried), so a merge costs
+    O(batch) however large the history grows. Reading merges all batch states
+    with one grouped max/min, which Spark pre-combines map-side; because the
+    merge is order-free and idempotent, a retried, late or duplicated batch
+    never changes the result.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_sales_state"):
         self.warehouse = warehouse
         self.name = name
 
-    def merge(self, landed_rows: DataFrame) -> None:
-        """Merge landed sales rows: new ids are inserted, later deliveries
-        replace earlier versions and older deliveries change nothing."""
-        incoming = version_state(landed_rows)
-        if self.warehouse.exists(self.name):
-            ensure_checkpoint_dir(self.warehouse.spark)
-            merged = merge_version_states(self.warehouse.read(self.name), incoming).checkpoint(eager=True)
-        else:
-            merged = incoming
-        self.warehouse.replace(merged, self.name)
+    def next_batch_id(self) -> int:
+        if not self.warehouse.exists(self.name):
+            return 0
+        last = self.warehouse.read(self.name).agg(F.max("batch")).first()[0]
+        return 0 if last is None else int(last) + 1
+
+    def merge(self, landed_rows: DataFrame, batch_id: int | None = None) -> int:
+        """Merge landed sales rows as batch batch_id (default: the next id):
+        new ids are inserted, later deliveries replace earlier versions and
+        older deliveries change nothing. Returns the batch id used."""
+        if batch_id is None:
+            batch_id = self.next_batch_id()
+        state = version_state(landed_rows)
+        state.write.mode("overwrite").parquet(self.warehouse.path(f"{self.name}/batch={batch_id}"))
+        return batch_id
+
+    def state(self) -> DataFrame:
+        """The merged version state of every batch."""
+        return merge_version_states(self.warehouse.read(self.name))
 
     def current(self) -> DataFrame:
-        return current_versions(self.warehouse.read(self.name))
+        return current_versions(self.state())
 
 
 @dataclass(frozen=True)
@@ -77,6 +94,9 @@ class GroupedAggregate:
     aggregate: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
     order: tuple[str, ...]
+    # The group keys as expressions over staged sales rows (the calendar join
+    # never changes them), so touched groups are found without the join.
+    staged_keys: Callable[[], list[Column]] = lambda: []
     date_column: str | None = None  # set when the month comes from a date key
 
 
@@ -86,6 +106,8 @@ MONTHLY_MART = GroupedAggregate(
     aggregate=lambda fact: fact.groupBy(*marts.MONTH_KEYS).agg(*marts.monthly_measures()),
     columns=MART_MONTHLY_COLUMNS,
     order=("sale_year", "sale_month", "store_id"),
+    staged_keys=lambda: [F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"),
+                         F.col("store_id")],
 )
 
 STORE_DAILY_REVENUE = GroupedAggregate(
@@ -94,6 +116,7 @@ STORE_DAILY_REVENUE = GroupedAggregate(
     aggregate=reports.store_daily_revenue,
     columns=("store_id", "sale_date", "revenue", "units", "transactions", "loadshed_stage"),
     order=("store_id", "sale_date"),
+    staged_keys=lambda: [F.col("store_id"), F.col("sale_date")],
     date_column="sale_date",
 )
 
@@ -147,7 +170,12 @@ class IncrementalAggregate:
         if self.wh.exists(snap):
             old = self.wh.read(snap).select(*calendar.columns)
             changed = old.exceptAll(calendar).unionByName(calendar.exceptAll(old))
+            # One value per changed month: bounded by the calendar, not by sales.
             months = [r[0] for r in changed.select(_month_key("loadshed_date")).distinct().collect() if r[0] is not None]
+            if not months:
+                return []
+            ensure_checkpoint_dir(self.spark)
+            calendar = calendar.checkpoint(eager=True)
         self.wh.replace(calendar, snap)
         return months
 
@@ -175,9 +203,9 @@ class IncrementalAggregate:
         months = set(cal_months)
         touched = None
         if written.get["rows"]:
-            batch_staged = self.spark.read.parquet(staged_path).drop(MONTH_PARTITION)
-            fact_new = marts.fact_sales(batch_staged, calendar, self.max_broadcast_rows)
-            touched = fact_new.select(*self.spec.keys).distinct().withColumn(MONTH_PARTITION, self._month_of(fact_new))
+            batch_staged = self.spark.read.parquet(staged_path)
+            touched = batch_staged.select(*self.spec.staged_keys()).distinct()
+            touched = touched.withColumn(MONTH_PARTITION, self._month_of(touched))
             # One row per touched month: bounded by the calendar, not by sales.
             months |= {r[0] for r in touched.select(MONTH_PARTITION).distinct().collect()}
         if months:

@@ -349,7 +349,7 @@ def upsert_sales_versions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all landed deliveries into this job's current-sales table."""
     wh = job_warehouse(spark, sf_dir, "upsert_sales_versions")
     table = incremental.CurrentSalesTable(wh)
-    table.merge(ingest_sales(spark, sf_dir))
+    table.merge(ingest_sales(spark, sf_dir), batch_id=0)
     return table.current()
 
 
