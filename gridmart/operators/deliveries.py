@@ -156,3 +156,60 @@ LATE_ARRIVAL_PROFILE_SQL = with_ctes(
 FROM (SELECT CAST(CAST(timezone('UTC', received_at) AS DATE) - date AS INTEGER) AS days_late, count(*) AS rows
       FROM landed_sales WHERE date IS NOT NULL GROUP BY 1)""",
 )
+
+
+FILE_DATE_PATTERN = r"sales_([0-9]{8})"
+FEED_PATTERN = r"^([^/]+)/"
+
+
+def feed_delivery_profile(raw_sales: DataFrame) -> DataFrame:
+    """Per feed folder and month of arrival (UTC): deliveries, distinct files,
+    repeat deliveries of a file delivered before, rows, and late rows whose
+    trading date precedes the date in their file's name.
+
+    Rows are first reduced to one row per delivery; the repeat test is a
+    window per file over that small table.
+    """
+    from gridmart.functions.dates import parse_iso_date
+    from gridmart.functions.text import clean_text
+
+    src = clean_text("source_file")
+    file_date = F.to_date(F.regexp_extract(src, FILE_DATE_PATTERN, 1), "yyyyMMdd")
+    sale_date = parse_iso_date(clean_text("date"))
+    late = F.coalesce(sale_date < F.when(F.regexp_extract(src, FILE_DATE_PATTERN, 1) != "", file_date), F.lit(False))
+    per_delivery = raw_sales.groupBy(
+        F.nullif(F.regexp_extract(src, FEED_PATTERN, 1), F.lit("")).alias("feed"),
+        F.date_format(utc_date("received_at"), "yyyy-MM").alias("arrival_month"),
+        src.alias("source_file"),
+        F.col("received_at"),
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
+    order = Window.partitionBy("source_file").orderBy("received_at")
+    marked = per_delivery.withColumn("repeat", F.row_number().over(order) > 1)
+    return marked.groupBy("feed", "arrival_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+        F.count_distinct("source_file").cast("bigint").alias("files"),
+        F.count_if("repeat").cast("bigint").alias("repeat_deliveries"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
+    )
+
+
+def _feed_profile_sql() -> str:
+    from gridmart.operators.sqlbase import clean_text_sql, iso_date_sql
+
+    src = clean_text_sql("source_file")
+    return f"""SELECT feed, arrival_month, count(*) AS deliveries, count(DISTINCT source_file) AS files,
+       count(*) FILTER (WHERE rn > 1) AS repeat_deliveries, CAST(sum(rows) AS BIGINT) AS rows,
+       CAST(sum(late_rows) AS BIGINT) AS late_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY received_at) AS rn
+      FROM (SELECT nullif(regexp_extract(src, '{FEED_PATTERN}', 1), '') AS feed,
+                   strftime(CAST(timezone('UTC', received_at) AS DATE), '%Y-%m') AS arrival_month,
+                   src AS source_file, received_at, count(*) AS rows,
+                   count(*) FILTER (WHERE coalesce(d < CAST(try_strptime(
+                       nullif(regexp_extract(src, '{FILE_DATE_PATTERN}', 1), ''), '%Y%m%d') AS DATE), false)) AS late_rows
+            FROM (SELECT {src} AS src, received_at, {iso_date_sql(clean_text_sql('date'))} AS d FROM raw_sales)
+            GROUP BY 1, 2, 3, 4))
+GROUP BY feed, arrival_month"""
+
+
+FEED_DELIVERY_PROFILE_SQL = _feed_profile_sql()

@@ -244,3 +244,18 @@ SALES_REJECTS_SQL = f"""SELECT * FROM (SELECT *, CASE
   END AS reason
 FROM raw_sales)
 WHERE reason IS NOT NULL"""
+
+
+def reject_reasons_by_month(raw_sales: DataFrame) -> DataFrame:
+    """Rejected raw sales rows per trading month and reason, to watch feed
+    quality over time; rows whose date cannot be read have no month."""
+    d = parse_iso_date(clean_text("date"))
+    return sales_rejects(raw_sales).groupBy(
+        F.year(d).alias("sale_year"), F.month(d).alias("sale_month"), F.col("reason")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+REJECT_REASONS_BY_MONTH_SQL = f"""SELECT CAST(year(d) AS INTEGER) AS sale_year, CAST(month(d) AS INTEGER) AS sale_month,
+       reason, count(*) AS rows
+FROM (SELECT reason, {iso_date_sql(clean_text_sql('date'))} AS d FROM ({SALES_REJECTS_SQL}))
+GROUP BY 1, 2, 3"""

@@ -366,3 +366,13 @@ def refresh_monthly_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFr
     for p in periods:
         agg.refresh(landed.where(F.col("_period") == F.lit(p)).drop("_period"), calendar)
     return agg.table()
+
+
+# -- feed monitoring -------------------------------------------------------------------
+
+def reject_reasons_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ing.reject_reasons_by_month(read_raw_tables(spark, sf_dir).sales)
+
+
+def feed_delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return dlv.feed_delivery_profile(read_raw_tables(spark, sf_dir).sales)
