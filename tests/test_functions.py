@@ -103,3 +103,13 @@ def test_utc_date_ignores_session_time_zone(spark):
             assert df.select(utc_date("t").alias("d")).first()["d"] == datetime.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shuffle_partitions_scale_with_input():
+    from gridmart.session import TARGET_PARTITION_BYTES, recommended_conf, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // TARGET_PARTITION_BYTES
+    conf = recommended_conf(10 * 2**30)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == 40
