@@ -86,6 +86,21 @@ def validity(df: DataFrame, rules: RuleSet) -> Column:
     return cond
 
 
+def drop_nulls(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Drop rows where any listed column is NULL (NaN counts as NULL)."""
+    cols = [c for c in columns if c in df.columns]
+    return df.na.drop(how="any", subset=cols) if cols else df
+
+
+def keep_positive(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Keep rows where every listed (present) column is above zero; NULL and NaN fail."""
+    cond = F.lit(True)
+    for name in columns:
+        if name in df.columns:
+            cond = cond & above_zero(df, name)
+    return df.where(cond)
+
+
 def validate(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Check required columns, then keep the rows that pass every rule."""
     require_columns(df, rules.required, rules.dataset)
@@ -117,6 +132,31 @@ def clean(
     return df.select(*cols, loaded_at_literal(loaded_at).alias("_loaded_at"), src.alias("_source_file"))
 
 
+def strip_strings(df: DataFrame) -> DataFrame:
+    """Strip whitespace of any kind from every text column; empty text becomes NULL."""
+    return df.select(*[
+        clean_text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema
+    ])
+
+
+def normalize_dates(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Parse date columns (default: names containing "date") written as
+    yyyy-MM-dd into DateType; other text becomes NULL."""
+    dates = set(columns) if columns is not None else {c for c in df.columns if "date" in c.lower()}
+    return df.select(*[
+        parse_iso_date(F.col(f"`{f.name}`")).alias(f.name)
+        if f.name in dates and isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema
+    ])
+
+
+def add_lineage(df: DataFrame, source: str | Column, loaded_at: datetime) -> DataFrame:
+    """Add _loaded_at (one UTC stamp per load) and _source_file."""
+    src = source if isinstance(source, Column) else F.lit(source)
+    return df.select("*", loaded_at_literal(loaded_at).alias("_loaded_at"), src.alias("_source_file"))
+
+
 def ingest(df: DataFrame, rules: RuleSet, loaded_at: datetime, source_name: str | None = None) -> DataFrame:
     """Validate then clean one raw dataset; returns the rows to land."""
     kept = validate(df, rules)

@@ -113,14 +113,21 @@ def mart_monthly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_star(fact: DataFrame, dim_stores: DataFrame, dim_products: DataFrame,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The fact joined to every matching store and product row; orphan
-    sales keep NULL attributes."""
+def sales_with_stores(fact: DataFrame, dim_stores: DataFrame,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Sales with the attributes of every store row with their store_id;
+    orphan sales keep NULL attributes."""
     stores = broadcast_if_bounded(
         dim_stores.select(F.col("store_id").alias("_sid"), "store_name", "city", "province", "region"),
         max_broadcast_rows,
     )
+    return fact.join(stores, fact["store_id"] == stores["_sid"], "left").drop("_sid")
+
+
+def sales_with_products(fact: DataFrame, dim_products: DataFrame,
+                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Sales with the attributes of every product row with their product_id;
+    the dimension's unit_cost and unit_price become list_cost and list_price."""
     products = broadcast_if_bounded(
         dim_products.select(
             F.col("product_id").alias("_pid"), "product_name", "category",
@@ -129,10 +136,15 @@ def sales_star(fact: DataFrame, dim_stores: DataFrame, dim_products: DataFrame,
         ),
         max_broadcast_rows,
     )
-    out = fact.join(stores, fact["store_id"] == stores["_sid"], "left").join(
-        products, fact["product_id"] == products["_pid"], "left"
-    )
-    return out.drop("_sid", "_pid")
+    return fact.join(products, fact["product_id"] == products["_pid"], "left").drop("_pid")
+
+
+def sales_star(fact: DataFrame, dim_stores: DataFrame, dim_products: DataFrame,
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The fact joined to every matching store and product row; orphan
+    sales keep NULL attributes."""
+    return sales_with_products(sales_with_stores(fact, dim_stores, max_broadcast_rows), dim_products,
+                               max_broadcast_rows)
 
 
 def dimension_lookup(dim: DataFrame, key: str, columns: list[str]) -> DataFrame:

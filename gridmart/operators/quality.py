@@ -62,6 +62,25 @@ def _row(check: Check, failures) -> list:
     ]
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Failing rows of a not-null check: every row whose column is NULL."""
+    return df.where(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """Failing values of a uniqueness check: non-NULL values held by more
+    than one row, with their row counts."""
+    c = F.col(column)
+    return df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
+def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
+    """Failing values of an accepted-values check: non-NULL values outside
+    the list, with their row counts."""
+    c = F.col(column)
+    return df.where(c.isNotNull() & ~c.isin(list(values))).groupBy(c).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def not_null_failures(df: DataFrame, checks: list[Check]) -> DataFrame:
     """One row per not-null check of one table, from a single aggregate."""
     agg = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_f{i}") for i, c in enumerate(checks)])

@@ -96,21 +96,25 @@ def land_raw_datasets(raw: RawTables, warehouse: Warehouse, loaded_at: datetime,
     return run
 
 
-def landed_row_counts(warehouse: Warehouse, run: LandingRun) -> DataFrame:
-    """Rows held by each table landed in the run (failed datasets have no row)."""
+def table_row_counts(spark, tables: dict[str, DataFrame], name_column: str = "table_name") -> DataFrame:
+    """(name, row_count) per table, as one job over all of them."""
     parts = [
-        warehouse.read(t).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(t).alias("table_name"), "row_count")
-        for t in run.landed_tables
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias(name_column), "row_count")
+        for name, df in tables.items()
     ]
     if not parts:
-        return warehouse.spark.createDataFrame([], "table_name string, row_count bigint")
+        return spark.createDataFrame([], f"{name_column} string, row_count bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def landed_row_counts(warehouse: Warehouse, run: LandingRun) -> DataFrame:
+    """Rows held by each table landed in the run (failed datasets have no row)."""
+    return table_row_counts(warehouse.spark, {t: warehouse.read(t) for t in run.landed_tables})
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of a run in which every dataset lands.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridmart.operators import marts
 from gridmart.operators.quality import quality_report
-from gridmart.plans.landing import LandingRun, land_raw_datasets
+from gridmart.plans.landing import LandingRun, land_raw_datasets, table_row_counts
 from gridmart.plans.models import ModelSet
 from gridmart.schemas import FACT_SALES_COLUMNS, MART_MONTHLY_COLUMNS
 from gridmart.sources.files import write_csv
@@ -56,6 +56,22 @@ def read_mart(warehouse: Warehouse, name: str = "mart_monthly_revenue") -> DataF
     )
 
 
+def publish_views(models: ModelSet) -> None:
+    """Expose the four staging models to SQL users as temporary views."""
+    for name, view in models.views().items():
+        view.createOrReplaceTempView(name)
+
+
+def publish_marts(warehouse: Warehouse, models: ModelSet, partition_fact: bool = True) -> None:
+    """Fully rebuild the dimensions, the fact (partitioned by sale year and
+    month) and the monthly mart (from the stored fact, in year, month, store
+    order)."""
+    warehouse.replace(models.dim_products, "dim_products")
+    warehouse.replace(models.dim_stores, "dim_stores")
+    warehouse.replace(models.fact_sales, "fact_sales", FACT_PARTITIONS if partition_fact else ())
+    warehouse.replace(marts.mart_monthly_revenue(read_fact(warehouse)), "mart_monthly_revenue")
+
+
 def build_models(warehouse: Warehouse, run: LandingRun, partition_fact: bool = True) -> DataFrame:
     """Rebuild views, dimensions, fact and mart from the run's landed tables.
 
@@ -66,26 +82,15 @@ def build_models(warehouse: Warehouse, run: LandingRun, partition_fact: bool = T
         failed = [o.dataset for o in run.outcomes if o.status != "SUCCESS"]
         raise ModelBuildRefused(f"not rebuilding models: dataset(s) failed to land: {', '.join(failed)}")
     m = landed_models(warehouse)
-    for name, view in m.views().items():
-        view.createOrReplaceTempView(name)
-    warehouse.replace(m.dim_products, "dim_products")
-    warehouse.replace(m.dim_stores, "dim_stores")
-    warehouse.replace(m.fact_sales, "fact_sales", FACT_PARTITIONS if partition_fact else ())
-    fact = read_fact(warehouse)
-    warehouse.replace(marts.mart_monthly_revenue(fact), "mart_monthly_revenue")
+    publish_views(m)
+    publish_marts(warehouse, m, partition_fact)
     stored = {
         "stg_sales": m.stg_sales, "stg_products": m.stg_products, "stg_stores": m.stg_stores,
         "stg_loadshedding": m.stg_loadshedding,
         "dim_products": warehouse.read("dim_products"), "dim_stores": warehouse.read("dim_stores"),
-        "fact_sales": fact, "mart_monthly_revenue": warehouse.read("mart_monthly_revenue"),
+        "fact_sales": read_fact(warehouse), "mart_monthly_revenue": warehouse.read("mart_monthly_revenue"),
     }
-    out = None
-    for name in MODEL_NAMES:
-        part = stored[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("model_name"), "row_count"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return table_row_counts(warehouse.spark, {n: stored[n] for n in MODEL_NAMES}, "model_name")
 
 
 def run_quality_report(warehouse: Warehouse) -> DataFrame:

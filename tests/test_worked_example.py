@@ -164,3 +164,22 @@ def test_missing_required_column_fails_the_dataset(example):
     raw, _ = example
     with pytest.raises(ing.MissingColumnsError, match="revenue"):
         ing.ingest_sales(raw["sales"].drop("revenue"), LOADED_AT)
+
+
+def test_landing_steps_compose_to_ingest(example):
+    raw, _ = example
+    sales = raw["sales"]
+    steps = ing.add_lineage(
+        ing.normalize_dates(ing.strip_strings(ing.keep_positive(
+            ing.drop_nulls(sales, ("sale_id", "date", "store_id", "product_id")),
+            ("quantity", "unit_price", "revenue")))),
+        "sales.csv", LOADED_AT,
+    )
+    assert sorted(map(tuple, steps.collect())) == sorted(map(tuple, ing.ingest_sales(sales, LOADED_AT).collect()))
+
+
+def test_failing_rows_of_each_check(example):
+    _, m = example
+    assert [r["sale_id"] for r in quality.check_unique(m.landed_sales, "sale_id").collect()] == ["T05"]
+    assert quality.check_not_null(m.landed_sales, "date").count() == 1
+    assert quality.check_accepted_values(m.fact_sales, "loadshed_stage", range(0, 7)).count() == 0
