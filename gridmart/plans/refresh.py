@@ -8,6 +8,7 @@ refresh. Reports that slice by date then prune whole month folders.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -156,3 +157,34 @@ EXPORT_MARTS_SQL = marts.model_sql(
     ),
     [marts.MART_MONTHLY_REVENUE_CTE],
 )
+
+
+class StoredModels(ModelSet):
+    """The model layer as stored by build_models: landed tables, dimensions,
+    the month-partitioned fact and the mart are read back rather than
+    recomputed, so reports scan only the columns and months they need."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(
+            landed_sales=warehouse.read("landed_sales"),
+            landed_products=warehouse.read("landed_products"),
+            landed_stores=warehouse.read("landed_stores"),
+            landed_loadshedding=warehouse.read("landed_loadshedding"),
+        )
+        self.warehouse = warehouse
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self.warehouse.read("dim_products")
+
+    @cached_property
+    def dim_stores(self) -> DataFrame:
+        return self.warehouse.read("dim_stores")
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return read_fact(self.warehouse)
+
+    @cached_property
+    def mart_monthly_revenue(self) -> DataFrame:
+        return read_mart(self.warehouse)
