@@ -50,21 +50,29 @@ class CurrentSalesTable:
     """Stored current versions of sales, merged delivery by delivery.
 
     Each merge writes only the version state of its own batch, to
-    ``<name>/batch=N`` (replaced if batch N is retried), so a merge costs
-    O(batch) however large the history grows. Reading merges all batch states
-    with one grouped max/min, which Spark pre-combines map-side; because the
-    merge is order-free and idempotent, a retried, late or duplicated batch
-    never changes the result.
+    ``<name>/batches/batch=N`` (replaced if batch N is retried), so a merge
+    costs O(batch) however large the history grows. Reading merges the newest
+    compacted base (``<name>/bases/through=N``, covering batches up to N) with
+    the later batch states in one grouped max/min, which Spark pre-combines
+    map-side. Because the merge is order-free and idempotent, a retried, late
+    or duplicated batch never changes the result. compact() writes a new base
+    and never removes older folders, so a reader is never left without data.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_sales_state"):
         self.warehouse = warehouse
         self.name = name
 
+    def _batches(self) -> str:
+        return f"{self.name}/batches"
+
+    def _bases(self) -> str:
+        return f"{self.name}/bases"
+
     def next_batch_id(self) -> int:
-        if not self.warehouse.exists(self.name):
+        if not self.warehouse.exists(self._batches()):
             return 0
-        last = self.warehouse.read(self.name).agg(F.max("batch")).first()[0]
+        last = self.warehouse.read(self._batches()).agg(F.max("batch")).first()[0]
         return 0 if last is None else int(last) + 1
 
     def merge(self, landed_rows: DataFrame, batch_id: int | None = None) -> int:
@@ -74,12 +82,39 @@ class CurrentSalesTable:
         if batch_id is None:
             batch_id = self.next_batch_id()
         state = version_state(landed_rows)
-        state.write.mode("overwrite").parquet(self.warehouse.path(f"{self.name}/batch={batch_id}"))
+        state.write.mode("overwrite").parquet(self.warehouse.path(f"{self._batches()}/batch={batch_id}"))
         return batch_id
 
+    def _latest_base(self) -> int | None:
+        if not self.warehouse.exists(self._bases()):
+            return None
+        through = self.warehouse.read(self._bases()).agg(F.max("through")).first()[0]
+        return None if through is None else int(through)
+
     def state(self) -> DataFrame:
-        """The merged version state of every batch."""
-        return merge_version_states(self.warehouse.read(self.name))
+        """The merged version state: newest base plus later batches."""
+        base_through = self._latest_base()
+        parts = []
+        if self.warehouse.exists(self._batches()):
+            batches = self.warehouse.read(self._batches())
+            if base_through is not None:
+                batches = batches.where(F.col("batch") > base_through)
+            parts.append(batches.drop("batch"))
+        if base_through is not None:
+            base = self.warehouse.read(self._bases()).where(F.col("through") == base_through)
+            parts.append(base.drop("through"))
+        return merge_version_states(*parts)
+
+    def compact(self) -> int | None:
+        """Fold every stored batch into a new base; returns the last batch it covers."""
+        if not self.warehouse.exists(self._batches()):
+            return None
+        last = self.warehouse.read(self._batches()).agg(F.max("batch")).first()[0]
+        if last is None or last == self._latest_base():
+            return last
+        merged = self.state()
+        merged.write.mode("overwrite").parquet(self.warehouse.path(f"{self._bases()}/through={int(last)}"))
+        return int(last)
 
     def current(self) -> DataFrame:
         return current_versions(self.state())

@@ -59,3 +59,19 @@ def test_incremental_store_daily_equals_full(spark, small_dir, tmp_path):
     for chunk in _by_arrival(m.landed_sales, 2):
         agg.refresh(chunk, m.stg_loadshedding)
     assert_same_rows(agg.table().collect(), jobs.store_daily_revenue(spark, small_dir).collect(), "store daily")
+
+
+def test_compaction_keeps_current_versions(spark, small_dir, tmp_path):
+    landed = jobs.ingest_sales(spark, small_dir)
+    table = incremental.CurrentSalesTable(Warehouse(spark, str(tmp_path)))
+    chunks = _by_arrival(landed, 4)
+    table.merge(chunks[0])
+    table.merge(chunks[1])
+    assert table.compact() == 1
+    table.merge(chunks[3])
+    table.merge(chunks[2])
+    table.merge(chunks[0])  # an old delivery again, after compaction
+    expected = deliveries.upsert_sales_versions(landed).collect()
+    assert_same_rows(table.current().collect(), expected, "after compaction")
+    assert table.compact() == 4
+    assert_same_rows(table.current().collect(), expected, "after second compaction")
