@@ -239,3 +239,48 @@ STAGE_REVENUE_REGRESSION_SQL = daily_sql(
             THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r_squared
 FROM (SELECT CAST(loadshed_stage AS DOUBLE) AS x, CAST(revenue AS DOUBLE) AS y FROM daily)"""
 )
+
+
+def outage_hour_revenue_curve(fact: DataFrame) -> DataFrame:
+    """Per store and scheduled outage hours of the day: trading days and mean
+    daily revenue, to size the cost of each extra hour without power. A
+    store's day takes the largest hours among its rows."""
+    per_day = fact.where(F.col("store_id").isNotNull()).groupBy("store_id", "sale_date").agg(
+        F.sum("revenue").alias("revenue"), F.max("loadshed_hours").alias("loadshed_hours")
+    )
+    return per_day.groupBy("store_id", "loadshed_hours").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        mean_as_double("revenue").alias("avg_daily_revenue"),
+    )
+
+
+DEFAULT_MIN_DAYS = 10
+
+
+def store_resilience_rank(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                          min_days: int = DEFAULT_MIN_DAYS) -> DataFrame:
+    """Stores ranked by how little their mean daily revenue falls on heavy
+    load-shedding days against days without load shedding (smallest fall
+    first, ties to the lower store_id), among stores with at least min_days
+    days on each side. The ranking runs over one row per store."""
+    impact = store_outage_impact(fact, threshold).where(
+        (F.col("high_days") >= min_days) & (F.col("no_outage_days") >= min_days) & F.col("pct_change").isNotNull()
+    )
+    ranked = impact.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("pct_change"), F.asc("store_id"))).cast("int")
+    )
+    return ranked.select("rank", "store_id", "high_days", "no_outage_days", "high_stage_avg", "no_outage_avg",
+                         "pct_change")
+
+
+OUTAGE_HOUR_REVENUE_CURVE_SQL = model_sql(
+    """SELECT store_id, loadshed_hours, count(*) AS days, CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_daily_revenue
+FROM (SELECT store_id, sale_date, sum(revenue) AS revenue, max(loadshed_hours) AS loadshed_hours
+      FROM fact_sales WHERE store_id IS NOT NULL GROUP BY store_id, sale_date)
+GROUP BY store_id, loadshed_hours"""
+)
+
+STORE_RESILIENCE_RANK_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY pct_change DESC, store_id) AS INTEGER) AS rank,
+       store_id, high_days, no_outage_days, high_stage_avg, no_outage_avg, pct_change
+FROM ({STORE_OUTAGE_IMPACT_SQL})
+WHERE high_days >= 10 AND no_outage_days >= 10 AND pct_change IS NOT NULL"""

@@ -376,3 +376,11 @@ def reject_reasons_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dlv.feed_delivery_profile(read_raw_tables(spark, sf_dir).sales)
+
+
+def outage_hour_revenue_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return out.outage_hour_revenue_curve(models(spark, sf_dir).fact_sales)
+
+
+def store_resilience_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return out.store_resilience_rank(models(spark, sf_dir).fact_sales)

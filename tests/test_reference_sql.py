@@ -82,6 +82,8 @@ CASES = {
     "end_to_end_refresh": (jobs.end_to_end_refresh, marts.MART_MONTHLY_REVENUE_SQL),
     "upsert_sales_versions_table": (jobs.upsert_sales_versions_table, dlv.UPSERT_SALES_VERSIONS_SQL),
     "reject_reasons_by_month": (jobs.reject_reasons_by_month, ing.REJECT_REASONS_BY_MONTH_SQL),
+    "outage_hour_revenue_curve": (jobs.outage_hour_revenue_curve, out.OUTAGE_HOUR_REVENUE_CURVE_SQL),
+    "store_resilience_rank": (jobs.store_resilience_rank, out.STORE_RESILIENCE_RANK_SQL),
     "feed_delivery_profile": (jobs.feed_delivery_profile, dlv.FEED_DELIVERY_PROFILE_SQL),
 }
 
@@ -91,7 +93,7 @@ ODD_CASES = [
     "duplicate_sale_ids", "duplicate_dimension_ids", "orphan_sale_keys", "revenue_by_store",
     "top_products", "revenue_by_category", "province_monthly_revenue", "calendar_coverage",
     "calendar_plan_mismatches", "outage_streaks", "quality_report", "store_outage_impact",
-    "reject_reasons_by_month", "feed_delivery_profile",
+    "reject_reasons_by_month", "feed_delivery_profile", "outage_hour_revenue_curve", "store_resilience_rank",
 ]
 
 
