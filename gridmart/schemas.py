@@ -136,10 +136,6 @@ CALENDAR_RULES = RuleSet(
 RULE_SETS = (SALES_RULES, PRODUCTS_RULES, STORES_RULES, CALENDAR_RULES)
 
 # Output columns of the models, in order.
-STG_SALES_COLUMNS = (
-    "sale_id", "sale_date", "store_id", "product_id", "quantity", "unit_price",
-    "unit_cost", "revenue", "cogs", "gross_profit", "loaded_at",
-)
 FACT_SALES_COLUMNS = (
     "sale_id", "sale_date", "store_id", "product_id", "quantity", "unit_price",
     "unit_cost", "revenue", "cogs", "gross_profit", "loadshed_stage", "loadshed_hours",

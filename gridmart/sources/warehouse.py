@@ -76,8 +76,3 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
-
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose a model to SQL users as a temporary view."""
-        df.createOrReplaceTempView(name)
-        return df

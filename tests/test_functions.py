@@ -113,3 +113,26 @@ def test_shuffle_partitions_scale_with_input():
     conf = recommended_conf(10 * 2**30)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(conf["spark.sql.shuffle.partitions"]) == 40
+
+
+def test_whitespace_set_is_every_unicode_space():
+    assert set(WHITESPACE) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
+
+
+def test_clean_text_matches_python_strip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up text mixing ids, letters, marks and every kind of whitespace.
+    alphabet = st.sampled_from(list(WHITESPACE) + list("P0012 abé​,\"'"))
+    samples: list[str] = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet=alphabet, max_size=8))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r["c"] for r in df.select(clean_text("s").alias("c")).collect()]
+    assert got == [(s.strip() or None) for s in samples]
