@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "gridmart.warehouse.dir"
@@ -72,7 +73,9 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        """Whether table name holds readable Parquet data (its schema resolves)."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        return True
