@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "gridmart.warehouse.dir"
@@ -73,9 +72,11 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        """Whether table name holds readable Parquet data (its schema resolves)."""
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        """Whether the folder of table name exists, asked of the Hadoop file
+        system that serves the path (local, HDFS or an object store). Probing
+        by reading would raise, and log, an analysis error for every absent
+        table."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
