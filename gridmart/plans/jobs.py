@@ -19,12 +19,10 @@ from gridmart.operators import approx as apx
 from gridmart.operators import calendar as cal
 from gridmart.operators import deliveries as dlv
 from gridmart.operators import ingest as ing
-from gridmart.operators import marts
 from gridmart.operators import outage as out
 from gridmart.operators import pricing as prc
 from gridmart.operators import quality as qc
 from gridmart.operators import reports as rep
-from gridmart.operators import staging as stg
 from gridmart.operators.ingest import FIXED_LOADED_AT
 from gridmart.plans import incremental, landing, refresh
 from gridmart.plans.models import ModelSet, models_from_raw
