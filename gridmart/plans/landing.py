@@ -8,6 +8,7 @@ column, or an error while writing) is reported and does not stop the others.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -76,21 +77,29 @@ def land_dataset(raw: DataFrame, rules: RuleSet, warehouse: Warehouse, loaded_at
     return DatasetOutcome(rules.dataset, rules.landed_table, "SUCCESS", seen.get["rows"], kept.get["rows"], None)
 
 
+def _land_one(raw: RawTables, rules: RuleSet, warehouse: Warehouse, loaded_at: datetime,
+              quarantine_rejects: bool) -> DatasetOutcome:
+    try:
+        df = raw.table(rules.raw_table)
+    except Exception as e:  # an unreadable feed fails only its own dataset
+        return DatasetOutcome(rules.dataset, rules.landed_table, "FAILED", None, None, _error_text(e))
+    outcome = land_dataset(df, rules, warehouse, loaded_at)
+    if rules is SALES_RULES and quarantine_rejects and outcome.status == "SUCCESS":
+        warehouse.replace(sales_rejects(df), REJECTS_TABLE)
+    return outcome
+
+
 def land_raw_datasets(raw: RawTables, warehouse: Warehouse, loaded_at: datetime,
-                      quarantine_rejects: bool = True) -> LandingRun:
+                      quarantine_rejects: bool = True, parallel: int = 4) -> LandingRun:
     """Land sales, products, stores and the outage calendar with one load
-    stamp; store the run summary and, for sales, the rejected rows."""
-    outcomes = []
-    for rules in RULE_SETS:
-        try:
-            df = raw.table(rules.raw_table)
-        except Exception as e:  # an unreadable feed fails only its own dataset
-            outcomes.append(DatasetOutcome(rules.dataset, rules.landed_table, "FAILED", None, None, _error_text(e)))
-            continue
-        outcome = land_dataset(df, rules, warehouse, loaded_at)
-        outcomes.append(outcome)
-        if rules is SALES_RULES and quarantine_rejects and outcome.status == "SUCCESS":
-            warehouse.replace(sales_rejects(df), REJECTS_TABLE)
+    stamp; store the run summary and, for sales, the rejected rows.
+
+    The datasets are independent, so their jobs are submitted from up to
+    `parallel` threads and run side by side on the cluster; a failure stays
+    within its own dataset and the summary keeps the fixed dataset order.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        outcomes = list(pool.map(lambda r: _land_one(raw, r, warehouse, loaded_at, quarantine_rejects), RULE_SETS))
     run = LandingRun(loaded_at, tuple(outcomes))
     warehouse.replace(run.summary(warehouse.spark).coalesce(1), SUMMARY_TABLE)
     return run

@@ -7,6 +7,7 @@ refresh. Reports that slice by date then prune whole month folders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
 
@@ -111,21 +112,25 @@ def run_quality_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(QUALITY_TABLE)
 
 
-def export_marts(warehouse: Warehouse, export_root: str, names: tuple[str, ...] = MART_NAMES) -> DataFrame:
-    """Write each mart to its own CSV folder under export_root; a failed
-    table is reported and the others continue. Returns (table_name, status,
-    row_count)."""
-    rows = []
-    for name in names:
-        try:
-            df = read_fact(warehouse) if name == "fact_sales" else warehouse.read(name)
-            if name == "mart_monthly_revenue":
-                df = read_mart(warehouse)
-            obs = Observation(f"export_{name}")
-            write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{export_root.rstrip('/')}/{name}")
-            rows.append((name, "SUCCESS", obs.get["rows"]))
-        except Exception:  # reported as data; the next table is still exported
-            rows.append((name, "FAILED", None))
+def _export_one(warehouse: Warehouse, export_root: str, name: str) -> tuple:
+    try:
+        df = read_fact(warehouse) if name == "fact_sales" else warehouse.read(name)
+        if name == "mart_monthly_revenue":
+            df = read_mart(warehouse)
+        obs = Observation(f"export_{name}")
+        write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{export_root.rstrip('/')}/{name}")
+        return (name, "SUCCESS", obs.get["rows"])
+    except Exception:  # reported as data; the other tables are still exported
+        return (name, "FAILED", None)
+
+
+def export_marts(warehouse: Warehouse, export_root: str, names: tuple[str, ...] = MART_NAMES,
+                 parallel: int = 4) -> DataFrame:
+    """Write each mart to its own CSV folder under export_root, up to
+    `parallel` at a time; a failed table is reported and the others continue.
+    Returns (table_name, status, row_count) in the order of names."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(lambda n: _export_one(warehouse, export_root, n), names))
     return warehouse.spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
