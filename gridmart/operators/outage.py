@@ -284,3 +284,53 @@ STORE_RESILIENCE_RANK_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY pct_chan
        store_id, high_days, no_outage_days, high_stage_avg, no_outage_avg, pct_change
 FROM ({STORE_OUTAGE_IMPACT_SQL})
 WHERE high_days >= 10 AND no_outage_days >= 10 AND pct_change IS NOT NULL"""
+
+
+def outage_recovery_profile(fact: DataFrame, stg_loadshedding: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                            horizon: int = 3, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per store, mean daily revenue on the 1st to horizon-th day after a
+    heavy load-shedding streak ends, against the store's mean daily revenue
+    on days without load shedding, to see whether lost sales come back.
+
+    Streak ends are bounded by the calendar, so the (date, days_after) table
+    is broadcast after a size check; the fact is first reduced to one row per
+    store and day.
+    """
+    from gridmart.operators.calendar import outage_streaks
+
+    ends = outage_streaks(stg_loadshedding, threshold).select("end_date")
+    after = ends.select("end_date", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_after")).select(
+        F.date_add("end_date", F.col("days_after")).alias("sale_date"), F.col("days_after").cast("int")
+    )
+    store_day = fact.where(F.col("store_id").isNotNull()).groupBy("store_id", "sale_date").agg(
+        F.sum("revenue").alias("revenue")
+    )
+    per = store_day.join(broadcast_if_bounded(after, max_broadcast_rows), "sale_date").groupBy(
+        "store_id", "days_after"
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("days"), mean_as_double("revenue").alias("avg_daily_revenue"))
+    base = store_outage_impact(fact, threshold).select("store_id", "no_outage_avg")
+    out = per.join(base, "store_id", "left")
+    pct = F.when(F.col("no_outage_avg") != 0,
+                 (F.col("avg_daily_revenue") - F.col("no_outage_avg")) / F.col("no_outage_avg") * F.lit(100.0))
+    return out.select("store_id", "days_after", "days", "avg_daily_revenue", "no_outage_avg",
+                      pct.alias("pct_vs_no_outage"))
+
+
+def _recovery_sql() -> str:
+    from gridmart.operators.calendar import OUTAGE_STREAKS_SQL
+
+    store_day = model_sql(
+        "SELECT store_id, sale_date, sum(revenue) AS revenue FROM fact_sales WHERE store_id IS NOT NULL GROUP BY 1, 2"
+    )
+    mean = "CAST(sum(d.revenue) AS DOUBLE) / count(*)"
+    return f"""SELECT d.store_id, CAST(k.k AS INTEGER) AS days_after, count(*) AS days, {mean} AS avg_daily_revenue,
+       b.no_outage_avg,
+       CASE WHEN b.no_outage_avg <> 0 THEN ({mean} - b.no_outage_avg) / b.no_outage_avg * 100.0 END AS pct_vs_no_outage
+FROM ({OUTAGE_STREAKS_SQL}) s
+CROSS JOIN (SELECT range AS k FROM range(1, 4)) k
+JOIN ({store_day}) d ON d.sale_date = s.end_date + CAST(k.k AS INTEGER)
+LEFT JOIN ({STORE_OUTAGE_IMPACT_SQL}) b ON b.store_id = d.store_id
+GROUP BY d.store_id, k.k, b.no_outage_avg"""
+
+
+OUTAGE_RECOVERY_PROFILE_SQL = _recovery_sql()

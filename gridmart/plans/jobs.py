@@ -382,3 +382,8 @@ def outage_hour_revenue_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def store_resilience_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.store_resilience_rank(models(spark, sf_dir).fact_sales)
+
+
+def outage_recovery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = models(spark, sf_dir)
+    return out.outage_recovery_profile(m.fact_sales, m.stg_loadshedding)

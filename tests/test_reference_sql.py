@@ -84,6 +84,7 @@ CASES = {
     "reject_reasons_by_month": (jobs.reject_reasons_by_month, ing.REJECT_REASONS_BY_MONTH_SQL),
     "outage_hour_revenue_curve": (jobs.outage_hour_revenue_curve, out.OUTAGE_HOUR_REVENUE_CURVE_SQL),
     "store_resilience_rank": (jobs.store_resilience_rank, out.STORE_RESILIENCE_RANK_SQL),
+    "outage_recovery_profile": (jobs.outage_recovery_profile, out.OUTAGE_RECOVERY_PROFILE_SQL),
     "feed_delivery_profile": (jobs.feed_delivery_profile, dlv.FEED_DELIVERY_PROFILE_SQL),
 }
 
@@ -94,6 +95,7 @@ ODD_CASES = [
     "top_products", "revenue_by_category", "province_monthly_revenue", "calendar_coverage",
     "calendar_plan_mismatches", "outage_streaks", "quality_report", "store_outage_impact",
     "reject_reasons_by_month", "feed_delivery_profile", "outage_hour_revenue_curve", "store_resilience_rank",
+    "outage_recovery_profile",
 ]
 
 
