@@ -334,3 +334,21 @@ GROUP BY d.store_id, k.k, b.no_outage_avg"""
 
 
 OUTAGE_RECOVERY_PROFILE_SQL = _recovery_sql()
+
+
+def weekend_outage_interaction(fact: DataFrame) -> DataFrame:
+    """Per load-shedding severity and weekend flag: trading days and mean
+    daily revenue, to see whether outages hurt weekend trade more."""
+    per = fact.groupBy("loadshed_severity", "is_weekend").agg(
+        F.count_distinct("sale_date").cast("bigint").alias("trading_days"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+    )
+    return per.withColumn("avg_daily_revenue", F.try_divide(F.col("revenue").cast("double"), F.col("trading_days")))
+
+
+WEEKEND_OUTAGE_INTERACTION_SQL = model_sql(
+    """SELECT loadshed_severity, is_weekend, count(DISTINCT sale_date) AS trading_days,
+       CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(revenue) AS DOUBLE) / count(DISTINCT sale_date) AS avg_daily_revenue
+FROM fact_sales GROUP BY loadshed_severity, is_weekend"""
+)

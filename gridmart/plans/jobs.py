@@ -387,3 +387,7 @@ def store_resilience_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 def outage_recovery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = models(spark, sf_dir)
     return out.outage_recovery_profile(m.fact_sales, m.stg_loadshedding)
+
+
+def weekend_outage_interaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return out.weekend_outage_interaction(models(spark, sf_dir).fact_sales)

@@ -85,6 +85,7 @@ CASES = {
     "outage_hour_revenue_curve": (jobs.outage_hour_revenue_curve, out.OUTAGE_HOUR_REVENUE_CURVE_SQL),
     "store_resilience_rank": (jobs.store_resilience_rank, out.STORE_RESILIENCE_RANK_SQL),
     "outage_recovery_profile": (jobs.outage_recovery_profile, out.OUTAGE_RECOVERY_PROFILE_SQL),
+    "weekend_outage_interaction": (jobs.weekend_outage_interaction, out.WEEKEND_OUTAGE_INTERACTION_SQL),
     "feed_delivery_profile": (jobs.feed_delivery_profile, dlv.FEED_DELIVERY_PROFILE_SQL),
 }
 
