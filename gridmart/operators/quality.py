@@ -25,29 +25,29 @@ class Check:
     values: tuple = ()
 
 
-def _checks(table: str, kind: str, columns: Iterable[str], values: tuple = ()) -> list[Check]:
+def _declared(table: str, kind: str, columns: Iterable[str], values: tuple = ()) -> list[Check]:
     return [Check(table, c, kind, values) for c in columns]
 
 
 # The declared checks: not-null and unique columns of the landed tables and
 # models, and the accepted stages of the fact.
 DECLARED_CHECKS: tuple[Check, ...] = tuple(
-    _checks("landed_sales", "not_null", ["sale_id", "date", "store_id", "product_id"])
-    + _checks("landed_sales", "unique", ["sale_id"])
-    + _checks("landed_products", "not_null", ["product_id"])
-    + _checks("landed_products", "unique", ["product_id"])
-    + _checks("landed_stores", "not_null", ["store_id"])
-    + _checks("landed_stores", "unique", ["store_id"])
-    + _checks("landed_loadshedding", "not_null", ["date"])
-    + _checks("landed_loadshedding", "unique", ["date"])
-    + _checks("fact_sales", "not_null", ["sale_id", "sale_date", "revenue"])
-    + _checks("fact_sales", "unique", ["sale_id"])
-    + _checks("fact_sales", "accepted_values", ["loadshed_stage"], tuple(range(0, 7)))
-    + _checks("dim_products", "not_null", ["product_id"])
-    + _checks("dim_products", "unique", ["product_id"])
-    + _checks("dim_stores", "not_null", ["store_id"])
-    + _checks("dim_stores", "unique", ["store_id"])
-    + _checks("mart_monthly_revenue", "not_null", ["total_revenue", "gross_margin_pct"])
+    _declared("landed_sales", "not_null", ["sale_id", "date", "store_id", "product_id"])
+    + _declared("landed_sales", "unique", ["sale_id"])
+    + _declared("landed_products", "not_null", ["product_id"])
+    + _declared("landed_products", "unique", ["product_id"])
+    + _declared("landed_stores", "not_null", ["store_id"])
+    + _declared("landed_stores", "unique", ["store_id"])
+    + _declared("landed_loadshedding", "not_null", ["date"])
+    + _declared("landed_loadshedding", "unique", ["date"])
+    + _declared("fact_sales", "not_null", ["sale_id", "sale_date", "revenue"])
+    + _declared("fact_sales", "unique", ["sale_id"])
+    + _declared("fact_sales", "accepted_values", ["loadshed_stage"], tuple(range(0, 7)))
+    + _declared("dim_products", "not_null", ["product_id"])
+    + _declared("dim_products", "unique", ["product_id"])
+    + _declared("dim_stores", "not_null", ["store_id"])
+    + _declared("dim_stores", "unique", ["store_id"])
+    + _declared("mart_monthly_revenue", "not_null", ["total_revenue", "gross_margin_pct"])
 )
 
 REPORT_COLUMNS = ("table_name", "column_name", "check_name", "failures", "passed")
