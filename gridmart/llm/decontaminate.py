@@ -130,26 +130,37 @@ class BenchmarkIndex:
         there = np.isin(self.shingles[item], shingle_hashes(words, SHINGLE_WORDS))
         return float(self.weights[item][there].sum() / self.weights[item].sum())
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, int]]:
-        """(item id, similarity, first word) of the items found in text, each
-        at its most similar place; the first such place if there are several."""
-        words = word_hashes(text)
-        if len(words) < 2 or not self.sizes:
-            return []
-        places: set[tuple[int, int]] = set()
-        pairs, largest = shingle_hashes(words, 2), self.sizes[-1].size
+    def leaks(self, texts: Iterable[str | None]) -> list[list[tuple[int, float, int]]]:
+        """For each text (item id, similarity, first word) of the items found in
+        it, each at its most similar place; the first such place if there are
+        several."""
+        found, some, n = [], [], 0
+        for text in texts:
+            some.append(word_hashes(text))
+            n += len(some[-1])
+            if n >= STRETCH:
+                found += self._leaks(some)
+                some, n = [], 0
+        return found + self._leaks(some) if some else found
+
+    def _leaks(self, texts: list[np.ndarray]) -> list[list[tuple[int, float, int]]]:
+        words, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+        places: set[tuple[int, int, int]] = set()
+        pairs = shingle_hashes(words, 2) if len(words) > 1 and self.sizes else words[:0]
         for at in range(0, len(pairs), STRETCH):
-            sums = _running_ones(pairs[at : at + STRETCH + largest - 2], largest)
+            sums = _running_ones(pairs[at : at + STRETCH + self.sizes[-1].size - 2], self.sizes[-1].size)
             for index in self.sizes:
-                if len(sums) >= index.size:
-                    for place, window in index.near(_majorities(sums, index.size)):
-                        places.add((index.items[window], max(0, at + place - index.offsets[window])))
-        best: dict[int, tuple[float, int]] = {}
-        for item, start in sorted(places):
-            similarity = self.similarity(item, words[start : start + len(self.words[item])])
-            if similarity >= MIN_SIMILARITY and similarity > best.get(item, (0.0, 0))[0]:
-                best[item] = similarity, start
-        return [(self.ids[item], similarity, start) for item, (similarity, start) in best.items()]
+                for place, window in index.near(_majorities(sums, index.size)) if len(sums) >= index.size else ():
+                    text = int(np.searchsorted(ends, at + place, side="right"))
+                    start = at + place - int(ends[text]) + len(texts[text])
+                    if start + index.size <= len(texts[text]):
+                        places.add((text, index.items[window], max(0, start - index.offsets[window])))
+        best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
+        for text, item, start in sorted(places):
+            similarity = self.similarity(item, texts[text][start : start + len(self.words[item])])
+            if similarity >= MIN_SIMILARITY and similarity > best[text].get(item, (0.0, 0))[0]:
+                best[text][item] = similarity, start
+        return [[(self.ids[item], similarity, start) for item, (similarity, start) in b.items()] for b in best]
 
 
 def find_leaks(spark: SparkSession, benchmark: DataFrame, text: Column, id_col: str = "item_id") -> Column:
@@ -167,7 +178,7 @@ def find_leaks(spark: SparkSession, benchmark: DataFrame, text: Column, id_col:
     def leaks(texts: pd.Series) -> pd.Series:
         if not built:
             built.append(BenchmarkIndex(shared.value))
-        return pd.Series([[dict(zip(("item_id", "similarity", "start_word"), x)) for x in built[0].leaks(t)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(("item_id", "similarity", "start_word"), x)) for x in leaks] for leaks in built[0].leaks(texts)], dtype=object)
 
     return leaks(text)
 

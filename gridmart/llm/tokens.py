@@ -14,6 +14,7 @@ documents with each document's id and number of tokens.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ from gridmart.llm.storage import new_path
 LAYOUTS = ((1, 64), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 BLOCK_WORDS = 1024
 END_ID = 2
+TOKENIZER = "byte_bpe_50k.json"
 # A segment is closed once it has this many ids; one longer document makes a
 # segment of its own.
 SEGMENT_IDS = 1 << 18
@@ -236,15 +238,17 @@ def _decoded(spark: SparkSession, path: str, id_col: str, column: str, value) ->
     return docs.join(parts, "part").select(id_col, (F.col("start") + F.col("base")).alias("start"), "n_tokens", column.split()[0])
 
 
-def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str) -> DataFrame:
+def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write the token files of all documents and return what they hold."""
     return store_tokens(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"), tokenizer_file)
 
 
-def store_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Write the token files of docs to a new folder under the shared
     checkpoint folder and return (doc_id, start, n_tokens, ids_crc32) as read
-    back from them."""
+    back from them. The tokenizer is TOKENIZER in the folder that the
+    environment variable TOKENIZER_DIR names, unless a file is given."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     path = new_path(docs.sparkSession, "token-files")
     write_token_files(docs, tokenizer_file, path)
     return read_token_digests(docs.sparkSession, path)
