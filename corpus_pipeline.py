@@ -7,15 +7,11 @@ earlier stage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.llm import decontaminate, language, mixing, simhash, tokens
 from gridmart.llm.storage import stored
 
-TOKENIZER = "byte_bpe_50k.json"
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
@@ -39,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files and list what they hold."""
-    return tokens.store_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return tokens.store_tokens(docs)
 
 
 STAGES = [
