@@ -36,9 +36,9 @@ TOKENIZER = "byte_bpe_50k.json"
 # A segment is closed once it has this many ids; one longer document makes a
 # segment of its own.
 SEGMENT_IDS = 1 << 18
-# Words whose ids a Python worker remembers.
+# Words whose ids a Python worker remembers, and as many it has used before.
 CACHED_WORDS = 400_000
-WORDS_AT_ONCE = 1_000
+WORDS_AT_ONCE = 50
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,19 +117,21 @@ class TextEncoder:
     _UNSAFE = re.compile(r"^ |\s \s?| \s| $")
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(definition)
         size = self.tokenizer.get_vocab_size()
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if " " not in w and "<|" not in w]
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            some = plain[at : at + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            starts = np.flatnonzero(self.begins[ids])
+        groups = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
+        joined = [" " + " ".join(some) for some in groups]
+        for some, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(encoding.ids, dtype="<u4")
             data = ids.tobytes()
-            edges = [*(4 * starts).tolist(), len(data)]
+            edges = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), len(data)]
             self.known.update((w, data[a:b]) for w, a, b in zip(some, edges[:-1], edges[1:], strict=True))
         for word in words:
             if " " in word or "<|" in word:
@@ -143,8 +145,10 @@ class TextEncoder:
         cut = [t.split(" ") if not self._UNSAFE.search(t) else self._BOUNDARY.split(t) for t in (t or "" for t in texts)]
         words = set().union(*(c[1:] for c in cut))
         if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        self._learn([w for w in words if w not in self.known])
+            self.known, self.older = {}, self.known
+        missing = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+        self._learn([w for w in missing if w not in self.older])
         return [self._whole(c[0]) + b"".join(map(self.known.__getitem__, c[1:])) for c in cut]
 
 
