@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm.storage import stored
+from gridmart.sources.sizing import broadcast_if_bounded
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -138,7 +139,7 @@ def fit_language_model(
     ).where("lang is not null and text is not null")
     sizes = usable.groupBy("lang").count()
     share = sizes.select("lang", F.least(F.lit(1.0), max_texts / F.col("count")).alias("share"))
-    chosen = stored(usable.join(share, "lang").where(F.col("draw") < F.col("share") * 1_000_003), "language-texts")
+    chosen = stored(usable.join(broadcast_if_bounded(share), "lang").where(F.col("draw") < F.col("share") * 1_000_003), "language-texts")
     fit = F.pmod(F.xxhash64("draw"), F.lit(4)) != 0
 
     counts = _sums_by_language(
