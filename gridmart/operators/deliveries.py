@@ -174,7 +174,7 @@ def feed_delivery_profile(raw_sales: DataFrame) -> DataFrame:
     from gridmart.functions.text import clean_text
 
     src = clean_text("source_file")
-    file_date = F.to_date(F.regexp_extract(src, FILE_DATE_PATTERN, 1), "yyyyMMdd")
+    file_date = F.try_to_date(F.regexp_extract(src, FILE_DATE_PATTERN, 1), "yyyyMMdd")
     sale_date = parse_iso_date(clean_text("date"))
     late = F.coalesce(sale_date < F.when(F.regexp_extract(src, FILE_DATE_PATTERN, 1) != "", file_date), F.lit(False))
     per_delivery = raw_sales.groupBy(

@@ -187,10 +187,12 @@ class IncrementalAggregate:
         last = self.wh.read(self._p("deliveries")).agg(F.max("batch")).first()[0]
         return 0 if last is None else int(last) + 1
 
-    def processed_deliveries(self) -> DataFrame | None:
+    def processed_deliveries(self, but_batch: int | None = None) -> DataFrame | None:
+        """Deliveries applied so far, leaving out those logged by but_batch."""
         if not self.wh.exists(self._p("deliveries")):
             return None
-        return self.wh.read(self._p("deliveries")).select(*DELIVERY_KEY).distinct()
+        logged = self.wh.read(self._p("deliveries")).where(~F.col("batch").eqNullSafe(F.lit(but_batch)))
+        return logged.select(*DELIVERY_KEY).distinct()
 
     def _month_of(self, df: DataFrame) -> Column:
         if self.spec.date_column:
@@ -199,31 +201,33 @@ class IncrementalAggregate:
 
     def _changed_calendar_months(self, calendar: DataFrame) -> list[int]:
         """Months holding dates whose staged calendar rows differ from the
-        snapshot of the previous refresh; the snapshot is then replaced."""
+        snapshot of the last refresh that ended. Without a snapshot these are
+        all months once there is a table, since it may rest on any calendar."""
         snap = self._p("calendar")
-        months: list[int] = []
+        changed = calendar
         if self.wh.exists(snap):
             old = self.wh.read(snap).select(*calendar.columns)
             changed = old.exceptAll(calendar).unionByName(calendar.exceptAll(old))
-            # One value per changed month: bounded by the calendar, not by sales.
-            months = [r[0] for r in changed.select(_month_key("loadshed_date")).distinct().collect() if r[0] is not None]
-            if not months:
-                return []
-            ensure_checkpoint_dir(self.spark)
-            calendar = calendar.checkpoint(eager=True)
-        self.wh.replace(calendar, snap)
-        return months
+        elif not self.wh.exists(self._p("table")):
+            return []
+        # One value per changed month: bounded by the calendar, not by sales.
+        return [r[0] for r in changed.select(_month_key("loadshed_date")).distinct().collect() if r[0] is not None]
 
-    def refresh(self, landed_rows: DataFrame, calendar: DataFrame, batch_id: int | None = None) -> int:
+    def refresh(self, landed_rows: DataFrame, calendar: DataFrame, batch_id: int | None = None,
+                skip_known: bool = True) -> int:
         """Apply one batch of landed sales rows against the staged calendar.
 
         Returns the number of month partitions rewritten. batch_id defaults to the next
         unused id; a streaming caller passes its epoch id so a retried epoch
         rewrites exactly its own batch.
+
+        Deliveries applied by earlier batches are skipped, so a re-sent one
+        counts once. A stream passes skip_known=False: its checkpoint already
+        gives it every file once, and a delivery may come in several files.
         """
         if batch_id is None:
             batch_id = self.next_batch_id()
-        seen = self.processed_deliveries()
+        seen = self.processed_deliveries(but_batch=batch_id) if skip_known else None
         new_rows = landed_rows
         if seen is not None:
             new_rows = landed_rows.join(broadcast_if_bounded(seen, self.max_broadcast_rows), list(DELIVERY_KEY), "left_anti")
@@ -248,6 +252,10 @@ class IncrementalAggregate:
 
         deliveries = new_rows.select(*DELIVERY_KEY).distinct()
         deliveries.write.mode("overwrite").parquet(self.wh.path(self._p(f"deliveries/batch={batch_id}")))
+        # Last, so that a change is found again if the refresh stops before.
+        if cal_months or not self.wh.exists(self._p("calendar")):
+            ensure_checkpoint_dir(self.spark)
+            self.wh.replace(calendar.checkpoint(eager=True), self._p("calendar"))
         return len(months)
 
     def _recompute(self, months: list[int], touched: DataFrame | None, cal_months: list[int],

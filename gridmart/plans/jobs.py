@@ -11,6 +11,7 @@ Reproducible runs stamp rows with FIXED_LOADED_AT.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,11 @@ def models(spark: SparkSession, sf_dir: str) -> ModelSet:
 
 
 def job_warehouse(spark: SparkSession, sf_dir: str, job: str) -> Warehouse:
-    """Warehouse of one job over one input folder, under the session's warehouse."""
+    """A warehouse of its own for one run of a job over one input folder, under
+    the session's warehouse. Jobs that keep tables up to date over many runs
+    use the operators of gridmart.plans with a warehouse of their choice."""
     tag = os.path.basename(os.path.normpath(sf_dir)) or "data"
-    return Warehouse(spark, f"{default_warehouse_root(spark)}/{job}/{tag}")
+    return Warehouse(spark, f"{default_warehouse_root(spark)}/{job}/{tag}-{uuid.uuid4().hex[:12]}")
 
 
 # -- landing ---------------------------------------------------------------
@@ -347,7 +350,7 @@ def upsert_sales_versions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all landed deliveries into this job's current-sales table."""
     wh = job_warehouse(spark, sf_dir, "upsert_sales_versions")
     table = incremental.CurrentSalesTable(wh)
-    table.merge(ingest_sales(spark, sf_dir), batch_id=0)
+    table.merge(ingest_sales(spark, sf_dir))
     return table.current()
 
 
@@ -357,12 +360,13 @@ def refresh_monthly_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFr
     wh = job_warehouse(spark, sf_dir, "refresh_monthly_mart_incremental")
     m = models(spark, sf_dir)
     agg = incremental.IncrementalAggregate(wh, incremental.MONTHLY_MART)
-    landed = m.landed_sales.withColumn("_period", F.date_trunc("quarter", F.col("received_at")))
+    arrival = F.date_trunc("quarter", F.col("received_at"))
     # One entry per quarter of arrival: bounded by the time span, not by rows.
-    periods = [r[0] for r in landed.select("_period").distinct().orderBy("_period").collect()]
+    periods = [r[0] for r in m.landed_sales.select(arrival.alias("p")).distinct().orderBy("p").collect()]
     calendar = m.stg_loadshedding
     for p in periods:
-        agg.refresh(landed.where(F.col("_period") == F.lit(p)).drop("_period"), calendar)
+        in_period = (F.col("received_at") >= F.lit(p)) & (F.col("received_at") < F.lit(p) + F.expr("interval 3 months"))
+        agg.refresh(m.landed_sales.where(in_period), calendar)
     return agg.table()
 
 

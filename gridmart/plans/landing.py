@@ -55,8 +55,7 @@ class LandingRun:
 
 
 def _error_text(e: BaseException) -> str:
-    text = str(e).strip().splitlines()
-    return text[0][:500] if text else type(e).__name__
+    return str(e).strip() or type(e).__name__
 
 
 def land_dataset(raw: DataFrame, rules: RuleSet, warehouse: Warehouse, loaded_at: datetime,
@@ -83,9 +82,12 @@ def _land_one(raw: RawTables, rules: RuleSet, warehouse: Warehouse, loaded_at: d
         df = raw.table(rules.raw_table)
     except Exception as e:  # an unreadable feed fails only its own dataset
         return DatasetOutcome(rules.dataset, rules.landed_table, "FAILED", None, None, _error_text(e))
-    outcome = land_dataset(df, rules, warehouse, loaded_at)
-    if rules is SALES_RULES and quarantine_rejects and outcome.status == "SUCCESS":
-        warehouse.replace(sales_rejects(df), REJECTS_TABLE)
+    try:
+        outcome = land_dataset(df, rules, warehouse, loaded_at)
+        if rules is SALES_RULES and quarantine_rejects and outcome.status == "SUCCESS":
+            warehouse.replace(sales_rejects(df), REJECTS_TABLE)
+    except Exception as e:  # rejected rows that can't be kept fail the dataset
+        return DatasetOutcome(rules.dataset, rules.landed_table, "FAILED", None, None, _error_text(e))
     return outcome
 
 

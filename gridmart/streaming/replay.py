@@ -1,10 +1,8 @@
-"""Turn the raw_sales table into a landing folder of delivery files, then run
-the streaming jobs of gridmart.streaming over it.
+"""Replay a stored feed as delivery files through the streaming jobs.
 
-The raw table holds every delivery in one file; a stream needs them as files
-that arrive one after another. Deliveries (source_file, received_at) are cut
-into chunks in received_at order and each chunk is appended as its own file,
-so the file source sees them in arrival order.
+The files are written in one pass, each with the deliveries of one span of
+arrival times, so a delivery is never split. The streaming jobs then catch up
+on them as they would on files that arrive one after another.
 """
 
 from __future__ import annotations
@@ -12,35 +10,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.plans import jobs
+from gridmart.plans.incremental import CurrentSalesTable
 from gridmart.sources.raw import read_raw_tables
 from gridmart.sources.warehouse import Warehouse, checkpoint_root, default_warehouse_root
 from gridmart.streaming import sales as streams
 
-DEFAULT_CHUNKS = 12
+DEFAULT_FILES = 12
 FILES_PER_TRIGGER = 3
-STREAM_TIMEOUT_SECONDS = 1800
 
 
-def delivery_chunks(raw_sales: DataFrame, chunks: int) -> DataFrame:
-    """raw_sales with a chunk number from 0 to chunks-1 in arrival order."""
-    deliveries = raw_sales.select("source_file", "received_at").distinct()
-    ordered = deliveries.withColumn(
-        "_chunk", F.ntile(chunks).over(Window.orderBy("received_at", "source_file")) - 1
-    )
-    return raw_sales.join(ordered, ["source_file", "received_at"])
-
-
-def write_deliveries(raw_sales: DataFrame, landing_dir: str, chunks: int, first: int = 0, last: int | None = None) -> None:
-    """Append chunks first..last (inclusive) as files of landing_dir."""
-    tagged = delivery_chunks(raw_sales, chunks)
-    end = chunks - 1 if last is None else last
-    cols = raw_sales.columns
-    for k in range(first, end + 1):
-        tagged.where(F.col("_chunk") == k).select(*cols).coalesce(1).write.mode("append").parquet(landing_dir)
+def write_deliveries(raw_sales: DataFrame, landing_dir: str, files: int) -> None:
+    """Add raw_sales to landing_dir as about ``files`` files by time of arrival."""
+    raw_sales.repartitionByRange(files, "received_at").write.mode("append").parquet(landing_dir)
 
 
 def run_folder(spark: SparkSession, sf_dir: str, job: str) -> tuple[Warehouse, str, str]:
@@ -51,30 +35,27 @@ def run_folder(spark: SparkSession, sf_dir: str, job: str) -> tuple[Warehouse, s
 
 
 def _await(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    """Wait until a catch-up run has ended; raises the error that ended it."""
+    query.awaitTermination()
 
 
 def stream_ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh, landing, ckpt = run_folder(spark, sf_dir, "stream_ingest_sales")
-    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_CHUNKS)
+    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_FILES)
     _await(streams.start_ingest_stream(spark, landing, wh, ckpt, FILES_PER_TRIGGER))
     return streams.streamed_landed_sales(wh)
 
 
 def stream_upsert_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh, landing, ckpt = run_folder(spark, sf_dir, "stream_upsert_sales")
-    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_CHUNKS)
+    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_FILES)
     _await(streams.start_upsert_stream(spark, landing, wh, ckpt, FILES_PER_TRIGGER))
-    from gridmart.plans.incremental import CurrentSalesTable
-
     return CurrentSalesTable(wh).current()
 
 
 def stream_monthly_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh, landing, ckpt = run_folder(spark, sf_dir, "stream_monthly_mart")
-    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_CHUNKS)
+    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_FILES)
     calendar = jobs.models(spark, sf_dir).stg_loadshedding
     _await(streams.start_monthly_mart_stream(spark, landing, wh, ckpt, calendar, FILES_PER_TRIGGER))
     return streams.monthly_mart_table(wh)
@@ -82,7 +63,7 @@ def stream_monthly_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_store_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh, landing, ckpt = run_folder(spark, sf_dir, "stream_store_daily_revenue")
-    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_CHUNKS)
+    write_deliveries(read_raw_tables(spark, sf_dir).sales, landing, DEFAULT_FILES)
     calendar = jobs.models(spark, sf_dir).stg_loadshedding
     _await(streams.start_store_daily_stream(spark, landing, wh, ckpt, calendar, FILES_PER_TRIGGER))
     return streams.store_daily_table(wh)

@@ -28,7 +28,7 @@ LANDED_STREAM_TABLE = "landed_sales_stream"
 REJECTS_STREAM_TABLE = "landed_sales_stream_rejects"
 
 
-def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Raw sales files of a landing folder as a stream (Parquet, raw schema).
 
     Files are taken oldest first, max_files_per_trigger per micro-batch.
@@ -58,7 +58,7 @@ def land_batch(warehouse: Warehouse, batch: DataFrame, epoch_id: int) -> None:
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Land sales continuously with the rules of batch landing; _loaded_at is
     the time each delivery was processed."""
     return _start(
@@ -74,7 +74,7 @@ def streamed_landed_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def start_upsert_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True,
+                        max_files_per_trigger: int = 1000, available_now: bool = True,
                         table_name: str = "current_sales_state") -> StreamingQuery:
     """Merge each arriving delivery into the current-sales table by sale_id."""
     table = CurrentSalesTable(warehouse, table_name)
@@ -90,13 +90,13 @@ def _start_aggregate_stream(spark, landing_dir, warehouse, checkpoint_dir, calen
     agg = IncrementalAggregate(warehouse, spec, folder)
     return _start(
         delivery_stream(spark, landing_dir, max_files_per_trigger),
-        lambda df, epoch: agg.refresh(ingest_sales(df, utc_now_seconds()), calendar, batch_id=epoch),
+        lambda df, epoch: agg.refresh(ingest_sales(df, utc_now_seconds()), calendar, batch_id=epoch, skip_known=False),
         checkpoint_dir, name, available_now,
     )
 
 
 def start_monthly_mart_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                              stg_calendar: DataFrame, max_files_per_trigger: int = 1,
+                              stg_calendar: DataFrame, max_files_per_trigger: int = 1000,
                               available_now: bool = True, folder: str = "stream_monthly_mart") -> StreamingQuery:
     """Keep the monthly mart current as deliveries arrive; a late row updates
     the month of its trading date."""
@@ -105,7 +105,7 @@ def start_monthly_mart_stream(spark: SparkSession, landing_dir: str, warehouse:
 
 
 def start_store_daily_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                             stg_calendar: DataFrame, max_files_per_trigger: int = 1,
+                             stg_calendar: DataFrame, max_files_per_trigger: int = 1000,
                              available_now: bool = True, folder: str = "stream_store_daily") -> StreamingQuery:
     """Keep revenue per store and trading day current as deliveries arrive."""
     return _start_aggregate_stream(spark, landing_dir, warehouse, checkpoint_dir, stg_calendar,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -75,3 +76,32 @@ def test_compaction_keeps_current_versions(spark, small_dir, tmp_path):
     assert_same_rows(table.current().collect(), expected, "after compaction")
     assert table.compact() == 4
     assert_same_rows(table.current().collect(), expected, "after second compaction")
+
+
+def test_replayed_batch_and_split_delivery_keep_their_sales(spark, small_dir, tmp_path):
+    m = jobs.models(spark, small_dir)
+    agg = incremental.IncrementalAggregate(Warehouse(spark, str(tmp_path)), incremental.MONTHLY_MART)
+    # Rows of one delivery fall into all three batches.
+    part = F.pmod(F.xxhash64("sale_id", "_loaded_at"), F.lit(3))
+    batches = [m.landed_sales.where(part == i) for i in range(3)]
+    for number in (0, 1, 1, 2):
+        agg.refresh(batches[number], m.stg_loadshedding, batch_id=number, skip_known=False)
+    assert_same_rows(agg.table().collect(), m.mart_monthly_revenue.collect(), "after a replay")
+
+
+def test_calendar_change_survives_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    m = jobs.models(spark, small_dir)
+    agg = incremental.IncrementalAggregate(Warehouse(spark, str(tmp_path)), incremental.MONTHLY_MART)
+    agg.refresh(m.landed_sales, m.stg_loadshedding)
+    changed = m.stg_loadshedding.withColumn("stage", F.lit(4))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.IncrementalAggregate, "_recompute", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            agg.refresh(m.landed_sales.limit(0), changed)
+    agg.refresh(m.landed_sales.limit(0), changed)
+    full = marts.mart_monthly_revenue(marts.fact_sales(stg.stage_sales_rows(m.landed_sales), changed))
+    assert_same_rows(agg.table().collect(), full.collect(), "after the stop")

@@ -72,3 +72,17 @@ def test_missing_column_fails_only_its_dataset(spark, small_dir, tmp_path):
         refresh.build_models(wh, run)
     assert [r["table_name"] for r in landing.landed_row_counts(wh, run).collect()] == [
         "landed_products", "landed_stores", "landed_loadshedding"]
+
+
+def test_failed_quarantine_leaves_the_other_datasets(spark, small_dir, tmp_path, monkeypatch):
+    replace = Warehouse.replace
+
+    def full_disk(self, df, name, partition_by=()):
+        if name == landing.REJECTS_TABLE:
+            raise OSError("no space\nfor rejects")
+        replace(self, df, name, partition_by)
+
+    monkeypatch.setattr(Warehouse, "replace", full_disk)
+    run = landing.land_raw_datasets(read_raw_tables(spark, small_dir), Warehouse(spark, str(tmp_path)), FIXED_LOADED_AT)
+    assert [o.status for o in run.outcomes].count("SUCCESS") == 3
+    assert [o.error for o in run.outcomes if o.status == "FAILED"] == ["no space\nfor rejects"]

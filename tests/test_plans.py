@@ -31,16 +31,14 @@ def test_no_python_evaluation(spark, small_dir, name):
 
 
 def test_landing_is_narrow_and_pushes_filters(spark, small_dir):
-    raw = read_raw_tables(spark, small_dir, spread_small_scans=False)
+    raw = read_raw_tables(spark, small_dir)
     text = plan_text(ing.ingest_sales(raw.sales, ing.FIXED_LOADED_AT))
     assert "Exchange" not in text
     assert "PushedFilters" in text and "IsNotNull(sale_id)" in text
 
 
-def test_unsplittable_scans_are_spread_by_key(spark, small_dir):
-    sales = read_raw_tables(spark, small_dir).sales
-    assert sales.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "hashpartitioning(sale_id" in plan_text(sales)
+def test_reading_raw_sales_never_shuffles_them(spark, small_dir):
+    assert "Exchange" not in plan_text(read_raw_tables(spark, small_dir).sales)
 
 
 def test_calendar_is_broadcast(spark, small_dir):

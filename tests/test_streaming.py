@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from gridmart.operators import deliveries, ingest
 from gridmart.plans import jobs
 from gridmart.plans.incremental import CurrentSalesTable
 from gridmart.sources.raw import read_raw_tables
 from gridmart.sources.warehouse import Warehouse
 from gridmart.streaming import sales as streams
-from _checks.streaming.deliveries import write_deliveries
-from rowcompare import assert_same_rows
+from gridmart.streaming.replay import write_deliveries
+from tests.helpers import assert_same_rows
 
 CHUNKS = 6
 
@@ -27,9 +29,10 @@ def test_ingest_stream_survives_restart_and_replay(spark, data_root, tmp_path):
     raw = read_raw_tables(spark, folder).sales
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    write_deliveries(raw, landing, CHUNKS, 0, 2)
+    early = F.col("received_at") < F.lit("2024-07-01").cast("timestamp")
+    write_deliveries(raw.where(early), landing, CHUNKS)
     _run(streams.start_ingest_stream(spark, landing, wh, ckpt))
-    write_deliveries(raw, landing, CHUNKS, 3, CHUNKS - 1)
+    write_deliveries(raw.where(~early), landing, CHUNKS)
     _run(streams.start_ingest_stream(spark, landing, wh, ckpt))
     # Forget that the last micro-batch committed, so the restart replays it.
     commits = os.path.join(ckpt, "commits")
