@@ -85,16 +85,16 @@ def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: st
     """Learn from labelled texts, at most max_labelled of them, the first by a
     hash of the text. Rows without a label are left out."""
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([shape_terms(t) for t in texts])
+        return pd.Series([shape_terms(t).astype("<f4").tobytes() for t in texts], dtype=object)
 
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     chosen = rows.orderBy(F.xxhash64("text"), "label").limit(max_labelled)
     found = chosen.select("label", terms("text").alias("terms")).collect()
     if not found:
         return QualityModel(np.zeros(TERMS), np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0))
-    counts, labels = np.array([r["terms"] for r in found]), np.array([r["label"] for r in found], dtype=float)
+    counts, labels = np.stack([np.frombuffer(r["terms"], dtype="<f4") for r in found]), np.array([r["label"] for r in found], dtype=float)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
     weighted = _unit(np.log1p(counts) * rarity)
     _, vectors = np.linalg.eigh(weighted.T @ weighted)
