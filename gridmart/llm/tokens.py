@@ -18,9 +18,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ SEGMENT_IDS = 1 << 18
 # Words whose ids a Python worker remembers, and as many it has used before.
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 50
+TEXTS_AT_ONCE = 2048
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,48 +111,78 @@ def unpack_ids(words: np.ndarray, escaped: np.ndarray, n: int) -> np.ndarray:
 class TextEncoder:
     """Token ids of texts as little-endian 32-bit bytes.
 
-    The tokenizer never joins a word with the one before a single space, so a
-    text is cut there and the ids of its words are remembered: most words of a
-    corpus occur again and again.
+    The tokenizer never joins a word with what stands before a single space or
+    line break, so a text is cut there and the ids of its words are remembered:
+    most words of a corpus occur again and again. A word after a line break
+    keeps it, one after a space doesn't keep the space.
     """
 
-    _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-    _UNSAFE = re.compile(r"^ |\s \s?| \s| $")
+    _BOUNDARY = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
+    _WORD = re.compile(r"\n?\S")
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(definition)
         size = self.tokenizer.get_vocab_size()
-        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        # Byte-level vocabularies write a space as Ġ and a line break as Ċ.
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith(("Ġ", "Ċ")) for i in range(size)])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if " " not in w and "<|" not in w]
-        groups = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
-        joined = [" " + " ".join(some) for some in groups]
-        for some, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        spaced = [w if w[0] == "\n" else " " + w for w in words]
+        plain = [" " not in s[1:] and "\n" not in s[1:] and "<|" not in s for s in spaced]
+        learned = {w: self._whole(s) for w, s, p in zip(words, spaced, plain) if not p}
+        words, spaced = list(compress(words, plain)), list(compress(spaced, plain))
+        groups = ["".join(spaced[at : at + WORDS_AT_ONCE]) for at in range(0, len(spaced), WORDS_AT_ONCE)]
+        for at, encoding in enumerate(self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)):
             ids = np.array(encoding.ids, dtype="<u4")
             data = ids.tobytes()
             edges = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), len(data)]
-            self.known.update((w, data[a:b]) for w, a, b in zip(some, edges[:-1], edges[1:], strict=True))
-        for word in words:
-            if " " in word or "<|" in word:
-                self.known[word] = self._whole(" " + word)
+            some = words[at * WORDS_AT_ONCE : (at + 1) * WORDS_AT_ONCE]
+            learned.update((w, data[a:b]) for w, a, b in zip(some, edges[:-1], edges[1:], strict=True))
+        return learned
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; none for a null or empty one."""
-        cut = [t.split(" ") if not self._UNSAFE.search(t) else self._BOUNDARY.split(t) for t in (t or "" for t in texts)]
-        words = set().union(*(c[1:] for c in cut))
-        if len(self.known) + len(words) > CACHED_WORDS:
+    def _ids(self, words: list[str]) -> list[bytes | None]:
+        """Ids of distinct words, None for what is no word."""
+        ids = list(map(self.known.get, words))
+        missing = [w for w, data in zip(words, ids) if data is None]
+        new = {w: data for w, data in zip(missing, map(self.older.get, missing)) if data is not None}
+        new |= self._learn([w for w in missing if w not in new and self._WORD.match(w)])
+        if len(self.known) + len(new) > CACHED_WORDS:
             self.known, self.older = {}, self.known
-        missing = [w for w in words if w not in self.known]
-        self.known.update((w, self.older[w]) for w in missing if w in self.older)
-        self._learn([w for w in missing if w not in self.older])
-        return [self._whole(c[0]) + b"".join(map(self.known.__getitem__, c[1:])) for c in cut]
+        self.known |= new
+        return [new.get(w) if data is None else data for w, data in zip(words, ids)]
+
+    def _encode_cut(self, cut: pa.Array) -> tuple[list[bytes], np.ndarray]:
+        """Ids of texts that are cut into lists of words, and which of the
+        texts have something other than words after the first."""
+        starts = cut.offsets.to_numpy()
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        ids = pa.array(self._ids(distinct), pa.large_binary()).take(words.indices)
+        missing = ids.is_null().to_numpy(zero_copy_only=False).copy()
+        missing[starts[:-1]] = False
+        before = np.concatenate(([0], np.cumsum(missing)))
+        _, edges, data = ids.buffers()
+        edges, data = np.frombuffer(edges, np.int64), memoryview(data or b"")
+        firsts = [self._whole(distinct[i]) for i in words.indices.to_numpy()[starts[:-1]]]
+        texts = [first + data[a:b] for first, a, b in zip(firsts, edges[starts[:-1] + 1].tolist(), edges[starts[1:]].tolist())]
+        return texts, before[starts[1:]] > before[starts[:-1]]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; none for a null or empty one."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        found, wrong = self._encode_cut(pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " "))
+        if wrong.any():  # spaces beside other white space are no boundaries
+            cut = [self._BOUNDARY.split(t) for t in texts.filter(pa.array(wrong)).to_pylist()]
+            again, _ = self._encode_cut(pa.array(cut, pa.list_(pa.large_string())))
+            for i, data in zip(np.flatnonzero(wrong), again):
+                found[i] = data
+        return found
 
 
 @functools.lru_cache(maxsize=1)
@@ -188,9 +221,9 @@ def write_token_files(
 
         for batch in batches:
             types = batch.column(0).type
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                for doc_id, data in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                for doc_id, data in zip(some.column(0).to_pylist(), encoder.encode(some.column(1))):
                     ids.append(doc_id)
                     texts.append(data + end)
                     total += len(texts[-1]) // 4
