@@ -102,8 +102,7 @@ def store_outage_impact(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD) ->
     )
 
 
-def product_outage_sensitivity(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def product_outage_sensitivity(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Per product: mean daily units on heavy days against days without
     outages, and the lift between them. Day counts are over all trading
     dates, the same for every product."""
@@ -118,7 +117,7 @@ def product_outage_sensitivity(fact: DataFrame, threshold: int = DEFAULT_THRESHO
     per = fact.where(F.col("product_id").isNotNull()).groupBy("product_id", "sale_date").agg(
         F.sum("quantity").alias("units")
     )
-    j = per.join(broadcast_if_bounded(days, max_broadcast_rows), "sale_date")
+    j = per.join(days, "sale_date")
     agg = j.groupBy("product_id").agg(
         F.coalesce(F.sum(F.when(s >= threshold, F.col("units"))), F.lit(0)).alias("units_high"),
         F.coalesce(F.sum(F.when(s == 0, F.col("units"))), F.lit(0)).alias("units_none"),

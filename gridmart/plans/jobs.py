@@ -27,6 +27,7 @@ from gridmart.operators import reports as rep
 from gridmart.operators.ingest import FIXED_LOADED_AT
 from gridmart.plans import incremental, landing, refresh
 from gridmart.plans.models import ModelSet, models_from_raw
+from gridmart.schemas import CALENDAR_RULES, PRODUCTS_RULES, SALES_RULES, STORES_RULES, RuleSet
 from gridmart.sources.raw import read_raw_tables
 from gridmart.sources.warehouse import Warehouse, default_warehouse_root
 
@@ -44,60 +45,90 @@ def job_warehouse(spark: SparkSession, sf_dir: str, job: str) -> Warehouse:
     return Warehouse(spark, f"{default_warehouse_root(spark)}/{job}/{tag}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(spark: SparkSession, sf_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Store df as table `name` of a warehouse of its own, under that name in
+    SQL too, and read it back."""
+    wh = job_warehouse(spark, sf_dir, name)
+    wh.replace(df, name)
+    wh.publish(name)
+    return wh.read(name)
+
+
 # -- landing ---------------------------------------------------------------
 
+def land(spark: SparkSession, sf_dir: str, rules: RuleSet) -> DataFrame:
+    """Land one dataset with its summary (rows read and kept) and return the
+    landed table; raises LandingFailed when it can't be landed."""
+    wh = job_warehouse(spark, sf_dir, rules.landed_table)
+    raw = read_raw_tables(spark, sf_dir).table(rules.raw_table)
+    run = landing.LandingRun(FIXED_LOADED_AT, (landing.land_dataset(raw, rules, wh, FIXED_LOADED_AT),))
+    wh.replace(run.summary(spark).coalesce(1), landing.SUMMARY_TABLE)
+    if not run.all_landed:
+        raise landing.LandingFailed(run.outcomes[0].error)
+    return wh.read(rules.landed_table)
+
+
 def ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ing.ingest_sales(read_raw_tables(spark, sf_dir).sales, FIXED_LOADED_AT)
+    return land(spark, sf_dir, SALES_RULES)
 
 
 def ingest_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ing.ingest_products(read_raw_tables(spark, sf_dir).products, FIXED_LOADED_AT)
+    return land(spark, sf_dir, PRODUCTS_RULES)
 
 
 def ingest_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ing.ingest_stores(read_raw_tables(spark, sf_dir).stores, FIXED_LOADED_AT)
+    return land(spark, sf_dir, STORES_RULES)
 
 
 def ingest_outage_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ing.ingest_outage_calendar(read_raw_tables(spark, sf_dir).calendar, FIXED_LOADED_AT)
+    return land(spark, sf_dir, CALENDAR_RULES)
 
 
 def sales_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ing.sales_rejects(read_raw_tables(spark, sf_dir).sales)
+    """Quarantine the rejected sales rows and return them."""
+    return stored(spark, sf_dir, ing.sales_rejects(read_raw_tables(spark, sf_dir).sales), landing.REJECTS_TABLE)
 
 
 # -- models ----------------------------------------------------------------
 
+def staging_view(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Publish one staging model as a SQL view and return it."""
+    models(spark, sf_dir).views()[name].createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def stg_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).stg_sales
+    return staging_view(spark, sf_dir, "stg_sales")
 
 
 def stg_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).stg_products
+    return staging_view(spark, sf_dir, "stg_products")
 
 
 def stg_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).stg_stores
+    return staging_view(spark, sf_dir, "stg_stores")
 
 
 def stg_loadshedding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).stg_loadshedding
+    return staging_view(spark, sf_dir, "stg_loadshedding")
 
 
 def dim_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).dim_products
+    return stored(spark, sf_dir, models(spark, sf_dir).dim_products, "dim_products")
 
 
 def dim_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).dim_stores
+    return stored(spark, sf_dir, models(spark, sf_dir).dim_stores, "dim_stores")
 
 
 def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).fact_sales
+    return stored(spark, sf_dir, models(spark, sf_dir).fact_sales, "fact_sales")
 
 
 def mart_monthly_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return models(spark, sf_dir).mart_monthly_revenue
+    """Store the monthly mart and return it in year, month, store order."""
+    return refresh.in_mart_order(
+        stored(spark, sf_dir, models(spark, sf_dir).mart_monthly_revenue, "mart_monthly_revenue"))
 
 
 def sales_star(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,20 +147,20 @@ def price_mismatch_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- versions and deliveries -------------------------------------------------
 
 def upsert_sales_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return dlv.upsert_sales_versions(ingest_sales(spark, sf_dir))
+    return dlv.upsert_sales_versions(models(spark, sf_dir).landed_sales)
 
 
 def fact_sales_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = models(spark, sf_dir)
-    return dlv.fact_sales_current(m.landed_sales, m.stg_loadshedding)
+    return stored(spark, sf_dir, dlv.fact_sales_current(m.landed_sales, m.stg_loadshedding), "fact_sales_current")
 
 
 def duplicate_sale_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return dlv.duplicate_sale_ids(ingest_sales(spark, sf_dir))
+    return dlv.duplicate_sale_ids(models(spark, sf_dir).landed_sales)
 
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return dlv.late_arrival_profile(ingest_sales(spark, sf_dir))
+    return dlv.late_arrival_profile(models(spark, sf_dir).landed_sales)
 
 
 # -- quality audits ------------------------------------------------------------
@@ -327,6 +358,12 @@ def build_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh.build_models(wh, run)
 
 
+def data_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = job_warehouse(spark, sf_dir, "data_dictionary")
+    refresh.build_models(wh, landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT))
+    return refresh.data_dictionary(spark)
+
+
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = job_warehouse(spark, sf_dir, "quality_report")
     run = landing.land_raw_datasets(read_raw_tables(spark, sf_dir), wh, FIXED_LOADED_AT)
@@ -350,7 +387,7 @@ def upsert_sales_versions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all landed deliveries into this job's current-sales table."""
     wh = job_warehouse(spark, sf_dir, "upsert_sales_versions")
     table = incremental.CurrentSalesTable(wh)
-    table.merge(ingest_sales(spark, sf_dir))
+    table.merge(models(spark, sf_dir).landed_sales)
     return table.current()
 
 

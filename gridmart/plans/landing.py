@@ -25,6 +25,10 @@ REJECTS_TABLE = "landed_sales_rejects"
 SUMMARY_TABLE = "ingest_summary"
 
 
+class LandingFailed(RuntimeError):
+    """A dataset that a job is to return could not be landed."""
+
+
 @dataclass(frozen=True)
 class DatasetOutcome:
     dataset: str

@@ -7,15 +7,16 @@ refresh. Reports that slice by date then prune whole month folders.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import marts
-from gridmart.operators.quality import quality_report
+from gridmart.operators.quality import DECLARED_CHECKS, quality_report
 from gridmart.plans.landing import LandingRun, land_raw_datasets, table_row_counts
 from gridmart.plans.models import ModelSet
 from gridmart.schemas import FACT_SALES_COLUMNS, MART_MONTHLY_COLUMNS
@@ -23,6 +24,7 @@ from gridmart.sources.files import write_csv
 from gridmart.sources.raw import RawTables
 from gridmart.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
 FACT_PARTITIONS = ("sale_year", "sale_month")
 MODEL_NAMES = (
     "stg_sales", "stg_products", "stg_stores", "stg_loadshedding",
@@ -53,7 +55,11 @@ def read_fact(warehouse: Warehouse) -> DataFrame:
 
 def read_mart(warehouse: Warehouse, name: str = "mart_monthly_revenue") -> DataFrame:
     """The stored monthly mart, in year, month, store order."""
-    return warehouse.read(name).select(*MART_MONTHLY_COLUMNS).orderBy(
+    return in_mart_order(warehouse.read(name).select(*MART_MONTHLY_COLUMNS))
+
+
+def in_mart_order(mart: DataFrame) -> DataFrame:
+    return mart.orderBy(
         F.asc_nulls_last("sale_year"), F.asc_nulls_last("sale_month"), F.asc_nulls_last("store_id")
     )
 
@@ -67,11 +73,13 @@ def publish_views(models: ModelSet) -> None:
 def publish_marts(warehouse: Warehouse, models: ModelSet, partition_fact: bool = True) -> None:
     """Fully rebuild the dimensions, the fact (partitioned by sale year and
     month) and the monthly mart (from the stored fact, in year, month, store
-    order)."""
+    order), and publish them under their names in SQL."""
     warehouse.replace(models.dim_products, "dim_products")
     warehouse.replace(models.dim_stores, "dim_stores")
     warehouse.replace(models.fact_sales, "fact_sales", FACT_PARTITIONS if partition_fact else ())
     warehouse.replace(marts.mart_monthly_revenue(read_fact(warehouse)), "mart_monthly_revenue")
+    for name in MART_NAMES:
+        warehouse.publish(name, FACT_SALES_COLUMNS if name == "fact_sales" else ("*",))
 
 
 def build_models(warehouse: Warehouse, run: LandingRun, partition_fact: bool = True) -> DataFrame:
@@ -95,6 +103,28 @@ def build_models(warehouse: Warehouse, run: LandingRun, partition_fact: bool = T
     return table_row_counts(warehouse.spark, {n: stored[n] for n in MODEL_NAMES}, "model_name")
 
 
+def data_dictionary(spark: SparkSession) -> DataFrame:
+    """Every column of the published models with its type, the rows of its
+    model, its NULLs and its declared checks. Each model is read once."""
+    checks: dict[tuple[str, str], list[str]] = {}
+    for check in DECLARED_CHECKS:
+        checks.setdefault((check.table, check.column), []).append(check.kind)
+    parts = []
+    for name in MODEL_NAMES:
+        model = spark.table(name)
+        nulls = [F.count_if(F.col(c).isNull()).cast("bigint").alias(f"nulls_{i}") for i, c in enumerate(model.columns)]
+        rows = [
+            F.struct(
+                F.lit(name).alias("model_name"), F.lit(i + 1).alias("position"), F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"), F.col("row_count"), F.col(f"nulls_{i}").alias("null_count"),
+                F.lit(", ".join(sorted(checks.get((name, field.name), []))) or None).cast("string").alias("checks"),
+            )
+            for i, field in enumerate(model.schema)
+        ]
+        parts.append(model.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"), *nulls).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_quality_report(warehouse: Warehouse) -> DataFrame:
     """Evaluate the declared checks over stored tables and models, store the
     report and return it. Failed checks never stop the run."""
@@ -121,6 +151,7 @@ def _export_one(warehouse: Warehouse, export_root: str, name: str) -> tuple:
         write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{export_root.rstrip('/')}/{name}")
         return (name, "SUCCESS", obs.get["rows"])
     except Exception:  # reported as data; the other tables are still exported
+        LOG.exception("could not export %s", name)
         return (name, "FAILED", None)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 # Words that mean "missing" in raw CSV feeds. Only raw input is read this way;
 # the label 'None' of an export is real data and is never nulled there.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "<NA>")
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+               "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def read_csv(
@@ -25,7 +26,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a headered CSV file, folder or glob.
 
-    Columns bind by header name. With a schema, known columns are cast with
+    All files must have the header of the first; one that differs raises an
+    error when it is read. With a schema, known columns are cast with
     try_cast (bad values become NULL) and unknown ones stay text. Quoted
     fields use doubled quotes. multi_line allows line breaks inside quotes
     but stops Spark from splitting a file across tasks, so it is opt-in.
@@ -35,6 +37,7 @@ def read_csv(
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", schema is None)
+        .option("enforceSchema", False)
         .csv(path)
     )
     if schema is None:

@@ -1,4 +1,4 @@
-"""Access to the raw feed tables, one Parquet table per feed."""
+"""Access to the raw feed tables, one Parquet or CSV table per feed."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.schemas import RAW_TABLES
+from gridmart.sources.files import read_csv
 
 
 @dataclass(frozen=True)
@@ -15,13 +16,16 @@ class RawTables:
 
     spark: SparkSession
     folder: str
+    format: str = "parquet"  # or "csv"
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{self.folder.rstrip('/')}/{name}.{self.format}"
 
     def table(self, name: str) -> DataFrame:
         """Read a raw table. Known feeds are read with their declared schema,
         which saves schema inference and fixes column types by name."""
+        if self.format == "csv":
+            return read_csv(self.spark, self.path(name), RAW_TABLES.get(name), multi_line=True)
         reader = self.spark.read
         if name in RAW_TABLES:
             df = reader.parquet(self.path(name))
@@ -59,6 +63,7 @@ class RawTables:
         return self.table("stage_adjustments")
 
 
-def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
-    """Raw feed tables stored as ``<folder>/<name>.parquet``."""
-    return RawTables(spark, folder)
+def read_raw_tables(spark: SparkSession, folder: str, format: str = "parquet") -> RawTables:
+    """Raw feed tables stored as ``<folder>/<name>.parquet``, or as headered
+    CSV files or folders ``<folder>/<name>.csv`` with format "csv"."""
+    return RawTables(spark, folder, format)

@@ -71,6 +71,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def publish(self, name: str, columns: tuple[str, ...] = ("*",)) -> None:
+        """Let SQL users of the session read table name by its name."""
+        self.read(name).select(*columns).createOrReplaceTempView(name)
+
     def exists(self, name: str) -> bool:
         """Whether the folder of table name exists, asked of the Hadoop file
         system that serves the path (local, HDFS or an object store). Probing

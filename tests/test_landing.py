@@ -6,6 +6,8 @@ import pytest
 
 from gridmart.operators.ingest import FIXED_LOADED_AT
 from gridmart.plans import jobs, landing, refresh
+from gridmart.schemas import RAW_STORES
+from gridmart.sources.files import read_csv, write_csv
 from gridmart.sources.raw import read_raw_tables
 from gridmart.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows
@@ -86,3 +88,42 @@ def test_failed_quarantine_leaves_the_other_datasets(spark, small_dir, tmp_path,
     run = landing.land_raw_datasets(read_raw_tables(spark, small_dir), Warehouse(spark, str(tmp_path)), FIXED_LOADED_AT)
     assert [o.status for o in run.outcomes].count("SUCCESS") == 3
     assert [o.error for o in run.outcomes if o.status == "FAILED"] == ["no space\nfor rejects"]
+
+
+def test_published_models_are_read_by_name(spark, built):
+    wh, _, counts = built
+    assert spark.sql("SELECT count(*) FROM mart_monthly_revenue").first()[0] == counts["mart_monthly_revenue"]
+    rows = {(r["model_name"], r["column_name"]): r for r in refresh.data_dictionary(spark).collect()}
+    assert {m for m, _ in rows} == set(refresh.MODEL_NAMES)
+    sale_id = rows["fact_sales", "sale_id"]
+    assert (sale_id["position"], sale_id["data_type"], sale_id["null_count"], sale_id["checks"]) == (1, "string", 0, "not_null, unique")
+    assert rows["stg_sales", "revenue"]["data_type"] == "decimal(10,2)" and rows["stg_sales", "revenue"]["checks"] is None
+    cogs = rows["fact_sales", "cogs"]
+    assert cogs["row_count"] == counts["fact_sales"]
+    assert cogs["null_count"] == refresh.read_fact(wh).where("cogs IS NULL").count() > 0
+
+
+def test_jobs_store_the_tables_they_return(spark, small_dir):
+    for name in ("dim_products", "fact_sales_current", "stg_stores"):
+        returned = getattr(jobs, name)(spark, small_dir)
+        assert_same_rows(spark.table(name).collect(), returned.collect(), name)
+
+
+def test_csv_feeds_land_as_parquet_feeds_do(spark, small_dir, tmp_path):
+    raw = read_raw_tables(spark, small_dir)
+    for name in ("raw_products", "raw_stores", "outage_calendar"):
+        write_csv(raw.table(name), str(tmp_path / f"{name}.csv"))
+    sales = raw.sales.select(*reversed(raw.sales.columns))
+    write_csv(sales.withColumn("received_at", sales["received_at"].cast("string")), str(tmp_path / "raw_sales.csv"))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    run = landing.land_raw_datasets(read_raw_tables(spark, str(tmp_path), "csv"), wh, FIXED_LOADED_AT)
+    assert run.all_landed
+    refresh.build_models(wh, run)
+    assert_same_rows(refresh.read_fact(wh).collect(), jobs.models(spark, small_dir).fact_sales.collect(), "fact")
+
+
+def test_csv_files_with_other_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("store_id,name\nS1,First\n")
+    (tmp_path / "b.csv").write_text("name,store_id\nSecond,S2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path), RAW_STORES).collect()

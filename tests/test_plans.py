@@ -22,7 +22,12 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", ["mart_monthly_revenue", "sales_star", "revenue_by_store", "store_outage_impact",
+def test_the_mart_runs_without_python(spark, small_dir):
+    text = plan_text(jobs.models(spark, small_dir).mart_monthly_revenue)
+    assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", ["sales_star", "revenue_by_store", "store_outage_impact",
                                   "upsert_sales_versions", "calendar_plan_mismatches", "outage_streaks",
                                   "product_outage_sensitivity", "top_products"])
 def test_no_python_evaluation(spark, small_dir, name):
@@ -42,7 +47,7 @@ def test_reading_raw_sales_never_shuffles_them(spark, small_dir):
 
 
 def test_calendar_is_broadcast(spark, small_dir):
-    text = plan_text(jobs.fact_sales(spark, small_dir))
+    text = plan_text(jobs.models(spark, small_dir).fact_sales)
     assert "BroadcastHashJoin" in text
 
 
