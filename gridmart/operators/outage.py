@@ -351,3 +351,72 @@ WEEKEND_OUTAGE_INTERACTION_SQL = model_sql(
        CAST(sum(revenue) AS DOUBLE) / count(DISTINCT sale_date) AS avg_daily_revenue
 FROM fact_sales GROUP BY loadshed_severity, is_weekend"""
 )
+
+
+def outage_lost_revenue(fact: DataFrame) -> DataFrame:
+    """Per store and month, revenue on load-shedding days against the store's
+    mean revenue on days without, weekends and weekdays apart. A month with a
+    day that has nothing to compare with gets no expectation (NULL).
+
+    The window runs over one row per store and day.
+    """
+    days = fact.where(F.col("store_id").isNotNull()).groupBy("store_id", "sale_year", "sale_month", "is_weekend", "sale_date").agg(
+        F.sum("revenue").alias("revenue"), F.max("loadshed_stage").alias("stage")
+    )
+    alike = Window.partitionBy("store_id", "is_weekend")
+    calm = F.when(F.col("stage") == 0, F.col("revenue"))
+    days = days.withColumn("baseline", F.try_divide(F.sum(calm).over(alike).cast("double"), F.count(calm).over(alike)))
+    months = days.where("stage > 0").groupBy("store_id", "sale_year", "sale_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("outage_days"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("actual_revenue"),
+        F.when(F.count("baseline") == F.count(F.lit(1)), F.sum("baseline")).alias("expected_revenue"),
+    )
+    lost = F.col("expected_revenue") - F.col("actual_revenue").cast("double")
+    return months.withColumn("lost_revenue", lost).withColumn(
+        "lost_pct", F.try_divide(F.col("lost_revenue"), F.col("expected_revenue")) * 100
+    )
+
+
+OUTAGE_LOST_REVENUE_SQL = model_sql(
+    """SELECT *, lost_revenue / nullif(expected_revenue, 0) * 100 AS lost_pct
+FROM (SELECT store_id, sale_year, sale_month, count(*) AS outage_days, CAST(sum(revenue) AS DECIMAL(20,2)) AS actual_revenue,
+             CASE WHEN count(baseline) = count(*) THEN sum(baseline) END AS expected_revenue,
+             CASE WHEN count(baseline) = count(*) THEN sum(baseline) END - CAST(sum(revenue) AS DOUBLE) AS lost_revenue
+      FROM (SELECT *, (SELECT CAST(sum(c.revenue) AS DOUBLE) / count(*) FROM days c
+                       WHERE c.store_id = d.store_id AND c.is_weekend = d.is_weekend AND c.stage = 0) AS baseline
+            FROM days d WHERE stage > 0)
+      GROUP BY store_id, sale_year, sale_month)""",
+    ["""days AS (
+  SELECT store_id, sale_year, sale_month, is_weekend, sale_date, sum(revenue) AS revenue, max(loadshed_stage) AS stage
+  FROM fact_sales WHERE store_id IS NOT NULL GROUP BY ALL
+)"""],
+)
+
+
+def store_trading_gaps(stg_sales: DataFrame, stg_loadshedding: DataFrame) -> DataFrame:
+    """Runs of days between a store's first and last sale on which it sold
+    nothing, with the load shedding on those days, to tell closures from lost
+    feeds. Sales are first reduced to one row per store and day."""
+    days = stg_sales.where(F.col("store_id").isNotNull()).select("store_id", "sale_date").distinct()
+    before = F.lag("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
+    gaps = days.select("store_id", F.date_add(before, 1).alias("start_date"), F.date_sub("sale_date", 1).alias("end_date"))
+    gaps = gaps.where("start_date <= end_date")
+    stages = stg_loadshedding.groupBy(F.col("loadshed_date").alias("day")).agg(F.max("stage").alias("stage"))
+    gap_days = gaps.withColumn("day", F.explode(F.sequence("start_date", "end_date"))).join(stages, "day", "left")
+    return gap_days.groupBy("store_id", "start_date", "end_date").agg(
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.count_if(F.col("stage") > 0).cast("int").alias("outage_days"),
+        F.max(F.coalesce("stage", F.lit(0))).alias("peak_stage"),
+    )
+
+
+STORE_TRADING_GAPS_SQL = model_sql(
+    """SELECT store_id, CAST(min(day) AS DATE) AS start_date, CAST(max(day) AS DATE) AS end_date, CAST(count(*) AS INTEGER) AS days,
+       CAST(count(*) FILTER (WHERE stage > 0) AS INTEGER) AS outage_days, max(stage) AS peak_stage
+FROM (SELECT store_id, day, day - CAST(row_number() OVER (PARTITION BY store_id ORDER BY day) AS INTEGER) AS run,
+             coalesce((SELECT max(stage) FROM stg_loadshedding WHERE loadshed_date = day), 0) AS stage
+      FROM (SELECT store_id, CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS day
+            FROM stg_sales WHERE store_id IS NOT NULL GROUP BY store_id)
+      WHERE (store_id, day) NOT IN (SELECT (store_id, sale_date) FROM stg_sales WHERE store_id IS NOT NULL))
+GROUP BY store_id, run"""
+)

@@ -432,3 +432,12 @@ def outage_recovery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekend_outage_interaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.weekend_outage_interaction(models(spark, sf_dir).fact_sales)
+
+
+def outage_lost_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return out.outage_lost_revenue(models(spark, sf_dir).fact_sales)
+
+
+def store_trading_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = models(spark, sf_dir)
+    return out.store_trading_gaps(m.stg_sales, m.stg_loadshedding)

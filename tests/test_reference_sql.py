@@ -86,6 +86,8 @@ CASES = {
     "store_resilience_rank": (jobs.store_resilience_rank, out.STORE_RESILIENCE_RANK_SQL),
     "outage_recovery_profile": (jobs.outage_recovery_profile, out.OUTAGE_RECOVERY_PROFILE_SQL),
     "weekend_outage_interaction": (jobs.weekend_outage_interaction, out.WEEKEND_OUTAGE_INTERACTION_SQL),
+    "outage_lost_revenue": (jobs.outage_lost_revenue, out.OUTAGE_LOST_REVENUE_SQL),
+    "store_trading_gaps": (jobs.store_trading_gaps, out.STORE_TRADING_GAPS_SQL),
     "feed_delivery_profile": (jobs.feed_delivery_profile, dlv.FEED_DELIVERY_PROFILE_SQL),
 }
 
@@ -96,7 +98,7 @@ ODD_CASES = [
     "top_products", "revenue_by_category", "province_monthly_revenue", "calendar_coverage",
     "calendar_plan_mismatches", "outage_streaks", "quality_report", "store_outage_impact",
     "reject_reasons_by_month", "feed_delivery_profile", "outage_hour_revenue_curve", "store_resilience_rank",
-    "outage_recovery_profile",
+    "outage_recovery_profile", "outage_lost_revenue", "store_trading_gaps",
 ]
 
 
