@@ -18,7 +18,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,9 @@ TOKENIZER = "byte_bpe_50k.json"
 # A segment is closed once it has this many ids; one longer document makes a
 # segment of its own.
 SEGMENT_IDS = 1 << 18
-# Words whose ids a Python worker remembers, and as many it has used before.
-CACHED_WORDS = 400_000
+# Words whose ids a Python worker remembers, those used last.
+CACHED_WORDS = 600_000
+# New words that the tokenizer gets as one text.
 WORDS_AT_ONCE = 50
 TEXTS_AT_ONCE = 2048
 
@@ -112,13 +112,15 @@ class TextEncoder:
     """Token ids of texts as little-endian 32-bit bytes.
 
     The tokenizer never joins a word with what stands before a single space or
-    line break, so a text is cut there and the ids of its words are remembered:
-    most words of a corpus occur again and again. A word after a line break
-    keeps it, one after a space doesn't keep the space.
+    line break, so a text is cut there and each distinct word of a batch of
+    texts is encoded once. The words used last are remembered. A word after a
+    line break keeps it, one after a space doesn't keep the space.
     """
 
     _BOUNDARY = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
-    _WORD = re.compile(r"\n?\S")
+    _WORD = r"^\n?\S"
+    # White space inside a word, or what may be a special token.
+    _ODD = r"(?s)..*[ \n]|<\|"
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
@@ -126,51 +128,60 @@ class TextEncoder:
         size = self.tokenizer.get_vocab_size()
         # Byte-level vocabularies write a space as Ġ and a line break as Ċ.
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith(("Ġ", "Ċ")) for i in range(size)])
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        spaced = [w if w[0] == "\n" else " " + w for w in words]
-        plain = [" " not in s[1:] and "\n" not in s[1:] and "<|" not in s for s in spaced]
-        learned = {w: self._whole(s) for w, s, p in zip(words, spaced, plain) if not p}
-        words, spaced = list(compress(words, plain)), list(compress(spaced, plain))
-        groups = ["".join(spaced[at : at + WORDS_AT_ONCE]) for at in range(0, len(spaced), WORDS_AT_ONCE)]
-        for at, encoding in enumerate(self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)):
-            ids = np.array(encoding.ids, dtype="<u4")
-            data = ids.tobytes()
-            edges = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), len(data)]
-            some = words[at * WORDS_AT_ONCE : (at + 1) * WORDS_AT_ONCE]
-            learned.update((w, data[a:b]) for w, a, b in zip(some, edges[:-1], edges[1:], strict=True))
-        return learned
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _ids(self, words: list[str]) -> list[bytes | None]:
-        """Ids of distinct words, None for what is no word."""
-        ids = list(map(self.known.get, words))
-        missing = [w for w, data in zip(words, ids) if data is None]
-        new = {w: data for w, data in zip(missing, map(self.older.get, missing)) if data is not None}
-        new |= self._learn([w for w in missing if w not in new and self._WORD.match(w)])
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        self.known |= new
-        return [new.get(w) if data is None else data for w, data in zip(words, ids)]
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, WORDS_AT_ONCE in a text and odd ones alone."""
+        odd = pc.match_substring_regex(words, self._ODD).to_numpy(zero_copy_only=False)
+        order = np.argsort(odd, kind="stable")
+        plain = len(words) - int(odd.sum())
+        words = words.take(pa.array(order))
+        before, after = pa.scalar("", words.type), pa.scalar(" ", words.type)
+        spaced = pc.if_else(pc.starts_with(words, "\n"), words, pc.binary_join_element_wise(before, words, after))
+        # Words lie one after the other in memory, so every WORDS_AT_ONCE-th edge makes a text.
+        edges = np.concatenate((np.arange(0, plain, WORDS_AT_ONCE), np.arange(plain, len(words) + 1)))
+        _, offsets, chars = spaced.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[edges + spaced.offset] if len(words) else np.zeros(1, np.int64)
+        groups = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(offsets), chars)
+        found = self._tokens(groups.to_pylist())
+        ids, ends = np.concatenate([np.zeros(0, "<u4"), *found]), np.cumsum([0, *map(len, found)])
+        together = len(found) - (len(words) - plain)
+        starts = np.concatenate((np.flatnonzero(self.begins[ids[: ends[together]]]), ends[together:]))
+        if len(starts) != len(words) + 1:
+            raise ValueError("the tokenizer joins words over a space or line break")
+        learned = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(4 * starts), pa.py_buffer(ids)])
+        return learned.take(pa.array(np.argsort(order)))
+
+    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, null for what is no word."""
+        known = pc.index_in(words, self.words)
+        new = pc.and_(known.is_null(), pc.match_substring_regex(words, self._WORD))
+        learned = self._learn(words.filter(new))
+        place = known.fill_null(-1).to_numpy().astype(np.int64)
+        new = new.to_numpy(zero_copy_only=False)
+        place[new] = len(self.ids) + np.arange(len(learned))
+        ids = pa.concat_arrays([self.ids, learned]).take(pa.array(place, mask=place < 0))
+        rest = np.delete(np.arange(len(self.words)), known.drop_null().to_numpy())[: max(0, CACHED_WORDS - len(words))]
+        self.words, self.ids = pa.concat_arrays([words, self.words.take(pa.array(rest))]), pa.concat_arrays([ids, self.ids.take(pa.array(rest))])
+        return ids
 
     def _encode_cut(self, cut: pa.Array) -> tuple[list[bytes], np.ndarray]:
         """Ids of texts that are cut into lists of words, and which of the
         texts have something other than words after the first."""
         starts = cut.offsets.to_numpy()
         words = cut.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        ids = pa.array(self._ids(distinct), pa.large_binary()).take(words.indices)
+        ids = self._ids(words.dictionary).take(words.indices)
         missing = ids.is_null().to_numpy(zero_copy_only=False).copy()
         missing[starts[:-1]] = False
         before = np.concatenate(([0], np.cumsum(missing)))
         _, edges, data = ids.buffers()
         edges, data = np.frombuffer(edges, np.int64), memoryview(data or b"")
-        firsts = [self._whole(distinct[i]) for i in words.indices.to_numpy()[starts[:-1]]]
-        texts = [first + data[a:b] for first, a, b in zip(firsts, edges[starts[:-1] + 1].tolist(), edges[starts[1:]].tolist())]
+        firsts = self._tokens(words.dictionary.take(words.indices.take(pa.array(starts[:-1]))).to_pylist())
+        texts = [first.tobytes() + data[a:b] for first, a, b in zip(firsts, edges[starts[:-1] + 1].tolist(), edges[starts[1:]].tolist())]
         return texts, before[starts[1:]] > before[starts[:-1]]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
