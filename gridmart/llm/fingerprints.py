@@ -96,19 +96,20 @@ def _numbered(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprint_column(text: Column) -> Column:
-    @F.pandas_udf("string")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t) for t in texts], dtype=object)
-
-    return fingerprints(text)
-
-
-def likeness_column(a: Column, b: Column) -> Column:
-    """Likeness of two fingerprint columns; 0 where one is null."""
-
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y) if x is not None and y is not None else 0.0 for x, y in zip(left, right)])
-
-    return compare(a, b)
+def compared_column(text: Column, *others: Column) -> Column:
+    """(fingerprint, fingerprint_1, likeness_1, fingerprint_2, ...): the text's
+    fingerprint, and that of each of the others with its likeness to it. A null
+    text counts as empty."""
+    numbers = range(1, len(others) + 1)
+
+    @F.pandas_udf(", ".join(["fingerprint string", *(f"fingerprint_{i} string, likeness_{i} double" for i in numbers)]))
+    def compare(*columns: pd.Series) -> pd.DataFrame:
+        rows, prints = [], {}
+        for texts in zip(*columns):
+            # A text may also stand in the row before.
+            prints = {t: prints[t] if t in prints else fingerprint(t) for t in texts}
+            own, *rest = (prints[t] for t in texts)
+            rows.append((own, *(x for other in rest for x in (other, likeness(own, other)))))
+        return pd.DataFrame(rows, columns=["fingerprint", *(f"{name}_{i}" for i in numbers for name in ("fingerprint", "likeness"))])
+
+    return compare(text, *others)
