@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmart.functions.labels import severity_label
 from gridmart.functions.numbers import MONEY_TOTAL, mean_as_double
-from gridmart.operators.marts import model_sql
+from gridmart.operators.marts import model_sql, with_lookup
 from gridmart.sources.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
 DEFAULT_THRESHOLD = 4
@@ -420,3 +421,52 @@ FROM (SELECT store_id, day, day - CAST(row_number() OVER (PARTITION BY store_id
       WHERE (store_id, day) NOT IN (SELECT (store_id, sale_date) FROM stg_sales WHERE store_id IS NOT NULL))
 GROUP BY store_id, run"""
 )
+
+
+def province_outage_exposure(fact: DataFrame, dim_stores: DataFrame,
+                             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per province, month and severity: trading days, their share of the
+    month's, and mean daily revenue against the province's days without load
+    shedding. Sales of unknown stores make up a province of their own (NULL).
+
+    The fact is reduced to one row per store and day before provinces are
+    looked up.
+    """
+    per_store = fact.groupBy("store_id", "sale_date", "sale_year", "sale_month").agg(
+        F.sum("revenue").alias("revenue"), F.max("loadshed_stage").alias("stage")
+    )
+    days = with_lookup(per_store, dim_stores, "store_id", ["province"], max_broadcast_rows).groupBy(
+        "province", "sale_date", "sale_year", "sale_month"
+    ).agg(F.sum("revenue").alias("revenue"), F.max("stage").alias("stage"))
+    calm, province = F.when(F.col("stage") == 0, F.col("revenue")), Window.partitionBy("province")
+    days = days.withColumn("no_outage_avg", F.try_divide(F.sum(calm).over(province).cast("double"), F.count(calm).over(province)))
+    rows = days.groupBy("province", "sale_year", "sale_month", severity_label("stage").alias("loadshed_severity")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        mean_as_double("revenue").alias("avg_daily_revenue"),
+        F.max("no_outage_avg").alias("no_outage_avg"),
+    )
+    month = Window.partitionBy("province", "sale_year", "sale_month")
+    gap = F.col("avg_daily_revenue") - F.col("no_outage_avg")
+    return rows.select(
+        "province", "sale_year", "sale_month", "loadshed_severity", "days", (F.col("days") / F.sum("days").over(month)).alias("share"),
+        "avg_daily_revenue", "no_outage_avg", gap.alias("revenue_gap"), (F.try_divide(gap, "no_outage_avg") * 100).alias("gap_pct"),
+    )
+
+
+PROVINCE_OUTAGE_EXPOSURE_SQL = model_sql(
+    """SELECT d.province, sale_year, sale_month, severity AS loadshed_severity, count(*) AS days,
+       count(*) / sum(count(*)) OVER (PARTITION BY d.province, sale_year, sale_month) AS share,
+       CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_daily_revenue, c.calm AS no_outage_avg,
+       CAST(sum(revenue) AS DOUBLE) / count(*) - c.calm AS revenue_gap,
+       (CAST(sum(revenue) AS DOUBLE) / count(*) - c.calm) / nullif(c.calm, 0) * 100 AS gap_pct
+FROM days d LEFT JOIN (SELECT province, CAST(sum(revenue) AS DOUBLE) / count(*) AS calm FROM days WHERE stage = 0 GROUP BY province) c
+  ON c.province IS NOT DISTINCT FROM d.province
+GROUP BY d.province, sale_year, sale_month, severity, c.calm""",
+    ["provinces AS (SELECT store_id, min(province) AS province FROM dim_stores GROUP BY store_id)",
+     """days AS (
+  SELECT province, sale_date, sale_year, sale_month, sum(revenue) AS revenue, max(loadshed_stage) AS stage,
+         CASE WHEN max(loadshed_stage) = 0 THEN 'None' WHEN max(loadshed_stage) <= 2 THEN 'Low'
+              WHEN max(loadshed_stage) <= 4 THEN 'Medium' ELSE 'High' END AS severity
+  FROM fact_sales LEFT JOIN provinces USING (store_id) GROUP BY province, sale_date, sale_year, sale_month
+)"""],
+)

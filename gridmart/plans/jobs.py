@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import approx as apx
+from gridmart.operators import bridge
 from gridmart.operators import calendar as cal
 from gridmart.operators import deliveries as dlv
 from gridmart.operators import ingest as ing
 from gridmart.operators import outage as out
 from gridmart.operators import pricing as prc
 from gridmart.operators import quality as qc
+from gridmart.operators import repairs
 from gridmart.operators import reports as rep
 from gridmart.operators.ingest import FIXED_LOADED_AT
 from gridmart.plans import incremental, landing, refresh
@@ -441,3 +443,23 @@ def outage_lost_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def store_trading_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = models(spark, sf_dir)
     return out.store_trading_gaps(m.stg_sales, m.stg_loadshedding)
+
+
+def province_outage_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = models(spark, sf_dir)
+    return out.province_outage_exposure(m.fact_sales, m.dim_stores)
+
+
+def monthly_revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = models(spark, sf_dir)
+    return bridge.monthly_revenue_bridge(m.landed_sales, m.stg_loadshedding)
+
+
+def repair_rejected_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store repaired sales as a table and leave the others in quarantine."""
+    wh = job_warehouse(spark, sf_dir, "repair_rejected_sales")
+    repaired, left = repairs.repair_rejected_sales(read_raw_tables(spark, sf_dir).sales, FIXED_LOADED_AT)
+    for df, name in ((repaired, "repaired_sales"), (left, landing.REJECTS_TABLE)):
+        wh.replace(df, name)
+        wh.publish(name)
+    return wh.read("repaired_sales")

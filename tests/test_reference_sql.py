@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from gridmart.operators import bridge
 from gridmart.operators import calendar as cal
 from gridmart.operators import deliveries as dlv
 from gridmart.operators import ingest as ing
@@ -88,6 +89,8 @@ CASES = {
     "weekend_outage_interaction": (jobs.weekend_outage_interaction, out.WEEKEND_OUTAGE_INTERACTION_SQL),
     "outage_lost_revenue": (jobs.outage_lost_revenue, out.OUTAGE_LOST_REVENUE_SQL),
     "store_trading_gaps": (jobs.store_trading_gaps, out.STORE_TRADING_GAPS_SQL),
+    "province_outage_exposure": (jobs.province_outage_exposure, out.PROVINCE_OUTAGE_EXPOSURE_SQL),
+    "monthly_revenue_bridge": (jobs.monthly_revenue_bridge, bridge.MONTHLY_REVENUE_BRIDGE_SQL),
     "feed_delivery_profile": (jobs.feed_delivery_profile, dlv.FEED_DELIVERY_PROFILE_SQL),
 }
 
@@ -99,6 +102,7 @@ ODD_CASES = [
     "calendar_plan_mismatches", "outage_streaks", "quality_report", "store_outage_impact",
     "reject_reasons_by_month", "feed_delivery_profile", "outage_hour_revenue_curve", "store_resilience_rank",
     "outage_recovery_profile", "outage_lost_revenue", "store_trading_gaps",
+    "province_outage_exposure", "monthly_revenue_bridge",
 ]
 
 
