@@ -1,10 +1,11 @@
 """Find benchmark items that leaked into documents.
 
-Every document is read through windows of about the size of an item, one at
-each word, and every window gets a SimHash of its word pairs. An index over blocks
-of the items' own fingerprints finds all windows within MAX_DISTANCE bits.
-The words at such a place are then compared with the item exactly, as weighted
-shingles.
+Every document is read through windows of a few words, one at each word, and
+every window gets a SimHash of its word pairs. An index over blocks of the
+items' own fingerprints finds all windows within MAX_DISTANCE bits. The items have
+so many windows that every copy of MIN_SIMILARITY has at least one without an
+edit. All places of an item's length around a window found are then compared with
+the item exactly, as weighted shingles.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MAX_DISTANCE = len(BLOCKS) * (BLOCK_RADIUS + 1) - 1
 SIZE_STEP = 1.5
 # Words fingerprinted at a time.
 STRETCH = 1 << 14
+# Shingle weights are whole multiples of one over this, so that sums are exact.
+WEIGHT_UNIT = 1 << 32
 
 LEAKS = "array<struct<item_id: long, similarity: double, start_word: long>>"
 
@@ -43,6 +46,24 @@ def window_size(n_words: int) -> int:
     return size
 
 
+def unedited_run(words: np.ndarray, weights: np.ndarray) -> int:
+    """Number of successive words of an item that any copy of MIN_SIMILARITY has
+    unchanged somewhere, given the weights of the item's shingles.
+
+    A copy as long as the item has at least the fewest shingles that weigh
+    enough. Where it leaves the item's order, size - 1 of its shingles are
+    foreign, unless the item itself repeats the words around that place.
+    """
+    size = min(SHINGLE_WORDS, len(words))
+    heaviest = np.cumsum(np.sort(weights)[::-1])
+    kept = int(np.searchsorted(heaviest / heaviest[-1], MIN_SIMILARITY)) + 1
+    breaks = 0
+    if size > 1 and len(words) > size:
+        _, counts = np.unique(shingle_hashes(words, size - 1), return_counts=True)
+        breaks = (len(words) - size + 1 - kept) // (size - 1) + int(counts[counts > 1].sum())
+    return -(-kept // (breaks + 1)) + size - 1
+
+
 def window_fingerprints(words: np.ndarray, size: int) -> np.ndarray:
     """SimHash of every run of size words, two at least, by its word pairs."""
     return _majorities(_running_ones(shingle_hashes(words, 2), size), size)
@@ -66,46 +87,44 @@ def _majorities(sums: np.ndarray, size: int) -> np.ndarray:
 class _Fingerprints:
     """The windows of the items of one window size, found by near fingerprints."""
 
-    def __init__(self, size: int, windows: list[tuple[int, int, int]]):
+    def __init__(self, size: int, windows: list[tuple[int, int]]):
         self.size = size
         self.prints = np.array([w[0] for w in windows], dtype=np.uint64)
-        self.items = [w[1] for w in windows]
-        self.offsets = [w[2] for w in windows]
+        self.items = np.array([w[1] for w in windows])
         self.blocks = []
         for shift, width in BLOCKS:
             flips = [sum(1 << b for b in bits) for r in range(BLOCK_RADIUS + 1) for bits in itertools.combinations(range(width), r)]
             keys = (self._block(self.prints, shift, width)[:, None] ^ np.array(flips, dtype=np.int64)).ravel()
+            # The windows of block value v stand from firsts[v] up to firsts[v + 1].
+            firsts = np.zeros((1 << width) + 1, dtype=np.int32)
+            np.cumsum(np.bincount(keys, minlength=1 << width), out=firsts[1:])
             order = np.argsort(keys, kind="stable")
-            there = np.zeros(1 << width, dtype=bool)
-            there[keys] = True
-            self.blocks.append((shift, width, there, keys[order], np.repeat(np.arange(len(windows)), len(flips))[order]))
+            self.blocks.append((shift, width, firsts, (order // len(flips)).astype(np.int32)))
 
     @staticmethod
     def _block(prints: np.ndarray, shift: int, width: int) -> np.ndarray:
         return ((prints >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.int64)
 
     def near(self, prints: np.ndarray) -> set[tuple[int, int]]:
-        """(position in prints, window) of all pairs within MAX_DISTANCE bits."""
+        """(position in prints, item) of all pairs within MAX_DISTANCE bits."""
         found: set[tuple[int, int]] = set()
-        for shift, width, there, keys, windows in self.blocks:
+        for shift, width, firsts, windows in self.blocks:
             block = self._block(prints, shift, width)
-            at = np.flatnonzero(there[block])
-            low, high = np.searchsorted(keys, block[at]), np.searchsorted(keys, block[at], side="right")
-            many = high - low
-            place = np.repeat(at, many)
-            window = windows[np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)]
+            low = firsts[block]
+            many = firsts[block + 1] - low
+            place = np.repeat(np.arange(len(prints)), many)
+            window = windows[np.arange(len(place)) + np.repeat(low - np.cumsum(many) + many, many)]
             close = np.bitwise_count(prints[place] ^ self.prints[window]) <= MAX_DISTANCE
-            found.update(zip(place[close].tolist(), window[close].tolist()))
+            found.update(zip(place[close].tolist(), self.items[window[close]].tolist()))
         return found
 
 
 class BenchmarkIndex:
     """Items of a benchmark, indexed by the fingerprints of their windows.
 
-    An item has two windows, its first and its last words, which together
-    cover it. Shingles are weighted by how few items have them, so phrases
-    that many items share count little. Items of fewer than two words match
-    nothing.
+    An item's windows are so close that each of its unedited runs holds one.
+    Shingles are weighted by how few items have them, so phrases that many items
+    share count little. Items of fewer than two words match nothing.
     """
 
     def __init__(self, items: Iterable[tuple[int, str | None]]):
@@ -116,19 +135,37 @@ class BenchmarkIndex:
                 self.words.append(words)
         self.shingles = [np.unique(shingle_hashes(w, SHINGLE_WORDS)) for w in self.words]
         every, counts = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weights = [np.log1p(len(self.ids) / counts[np.searchsorted(every, s)]) for s in self.shingles]
-        by_size: dict[int, list[tuple[int, int, int]]] = {}
+        weights = np.rint(np.log1p(len(self.ids) / counts) * WEIGHT_UNIT).astype(np.int64)
+        self.weights = [weights[np.searchsorted(every, s)] for s in self.shingles]
+        by_size: dict[int, list[tuple[int, int]]] = {}
         for i, words in enumerate(self.words):
-            size = window_size(len(words))
-            for offset in sorted({0, len(words) - size}):
-                window = window_fingerprints(words[offset : offset + size], size)[0]
-                by_size.setdefault(size, []).append((window, i, offset))
+            run = unedited_run(words, self.weights[i])
+            # Shorter windows than the run can stand further apart.
+            size = window_size(run if run == len(words) else max(2, run * 3 // 4))
+            prints = window_fingerprints(words, size)[:: run - size + 1]
+            by_size.setdefault(size, []).extend((window, i) for window in prints)
         self.sizes = [_Fingerprints(size, windows) for size, windows in sorted(by_size.items())]
 
-    def similarity(self, item: int, words: np.ndarray) -> float:
-        """Share of the item's shingle weight that words have."""
-        there = np.isin(self.shingles[item], shingle_hashes(words, SHINGLE_WORDS))
-        return float(self.weights[item][there].sum() / self.weights[item].sum())
+    def similarities(self, item: int, words: np.ndarray) -> np.ndarray:
+        """Share of the item's shingle weight at each place of its length in
+        words, or in all of them if they are fewer. Repeated shingles count once."""
+        own, size = self.shingles[item], min(SHINGLE_WORDS, len(self.words[item]))
+        if len(words) < size:
+            return np.zeros(1)
+        shingles = shingle_hashes(words, size)
+        at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        weights = np.where(own[at] == shingles, self.weights[item][at], 0)
+        order = np.argsort(shingles, kind="stable")
+        again = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
+        before = np.full(len(shingles), -1)
+        before[order[again + 1]] = order[again]
+        # A shingle adds its weight to the places that have it but not the one before.
+        span = min(len(self.words[item]) - size + 1, len(shingles))
+        here = np.arange(len(shingles))
+        sums = np.zeros(len(shingles) + 1, dtype=np.int64)
+        np.add.at(sums, np.maximum(before, here - span) + 1, weights)
+        sums[1:] -= weights
+        return np.cumsum(sums)[: len(shingles) - span + 1] / self.weights[item].sum()
 
     def leaks(self, texts: Iterable[str | None]) -> list[list[tuple[int, float, int]]]:
         """For each text (item id, similarity, first word) of the items found in
@@ -145,22 +182,37 @@ class BenchmarkIndex:
 
     def _leaks(self, texts: list[np.ndarray]) -> list[list[tuple[int, float, int]]]:
         words, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
-        places: set[tuple[int, int, int]] = set()
+        places: dict[tuple[int, int], list[tuple[int, int]]] = {}
         pairs = shingle_hashes(words, 2) if len(words) > 1 and self.sizes else words[:0]
         for at in range(0, len(pairs), STRETCH):
             sums = _running_ones(pairs[at : at + STRETCH + self.sizes[-1].size - 2], self.sizes[-1].size)
             for index in self.sizes:
-                for place, window in index.near(_majorities(sums, index.size)) if len(sums) >= index.size else ():
+                for place, item in index.near(_majorities(sums, index.size)) if len(sums) >= index.size else ():
                     text = int(np.searchsorted(ends, at + place, side="right"))
                     start = at + place - int(ends[text]) + len(texts[text])
                     if start + index.size <= len(texts[text]):
-                        places.add((text, index.items[window], max(0, start - index.offsets[window])))
-        best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
-        for text, item, start in sorted(places):
-            similarity = self.similarity(item, texts[text][start : start + len(self.words[item])])
-            if similarity >= MIN_SIMILARITY and similarity > best[text].get(item, (0.0, 0))[0]:
-                best[text][item] = similarity, start
-        return [[(self.ids[item], similarity, start) for item, (similarity, start) in b.items()] for b in best]
+                        around = len(self.words[item])
+                        places.setdefault((text, item), []).append((max(0, start + index.size - around), start + around))
+        found: list[list[tuple[int, float, int]]] = [[] for _ in texts]
+        for (text, item), spans in sorted(places.items()):
+            best, place = 0.0, 0
+            for start, end in _joined(spans):
+                shares = self.similarities(item, texts[text][start:end])
+                if (most := float(shares.max())) > best:
+                    best, place = most, start + int(np.argmax(shares))
+            if best >= MIN_SIMILARITY:
+                found[text].append((self.ids[item], best, place))
+        return found
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap made one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    return joined
 
 
 def find_leaks(spark: SparkSession, benchmark: DataFrame, text: Column, id_col: str = "item_id") -> Column:
