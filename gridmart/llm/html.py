@@ -1,9 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every element of a page gets a density: its characters per tag, lowered where
-much of its text is links. The article is the element whose children have the
-largest sum of densities, among those at least as dense as the thinnest element
-on the way from the densest one up to the body.
+much of its text is links. An element is dense if it is at least as dense as the
+thinnest one on the way from the densest one up to the body. Each dense element
+gives the part of it whose children have the largest sum of densities, and the
+article is what holds all these parts: one element on a plain page, several where
+an article has sections, lists or tables.
 """
 
 from __future__ import annotations
@@ -56,6 +58,11 @@ class Element:
     link_tags: int = 0
     children: list[Element | str] = field(default_factory=list)
     density: float = 0.0
+    # The element in this one, or itself, whose children have the largest sum.
+    fullest: Element | None = None
+    rank: tuple[float, int] = (0.0, 0)
+    is_part: bool = False
+    parts: int = 0
 
 
 def parse(page: str) -> Element:
@@ -95,11 +102,15 @@ def _inside(node: Element | None, names: tuple[str, ...]) -> bool:
     return node is not None
 
 
+def _inner(node: Element) -> list[Element]:
+    return [c for c in node.children if isinstance(c, Element) and not c.skipped]
+
+
 def _elements(root: Element) -> list[Element]:
     """All elements that aren't skipped, parents before their children."""
     found = [root]
     for node in found:
-        found += (c for c in node.children if isinstance(c, Element) and not c.skipped)
+        found += _inner(node)
     return found
 
 
@@ -125,16 +136,37 @@ def measure(root: Element) -> list[Element]:
 
 
 def article(root: Element) -> Element:
-    """The element that holds the article."""
+    """The smallest element that holds all dense parts of the page. Blocks
+    between the parts, such as headings and short paragraphs, belong to it; those
+    that are mostly links are marked as skipped, unless they are in an <article>.
+    """
     nodes = measure(root)
-    blocks = [n for n in nodes if n.name not in INLINE]
-    node = max(blocks, key=lambda n: n.density)
+    node = max((n for n in nodes if n.name not in INLINE), key=lambda n: n.density)
     threshold = node.density
     while node.parent:
         node = node.parent
         threshold = min(threshold, node.density)
-    total = lambda n: sum(c.density for c in n.children if isinstance(c, Element) and not c.skipped and c.name not in INLINE)
-    return max((n for n in blocks if n.density >= threshold), key=lambda n: (max(total(n), n.density), n.chars))
+    for node in reversed(nodes):
+        inner = _inner(node)
+        node.fullest = max((c.fullest for c in inner if c.fullest), key=lambda n: n.rank, default=None)
+        if node.name not in INLINE and node.density >= threshold:
+            node.rank = max(sum(c.density for c in inner if c.name not in INLINE), node.density), node.chars
+            if not node.fullest or node.rank >= node.fullest.rank:
+                node.fullest = node
+            node.fullest.is_part = True
+    for node in reversed(nodes):
+        node.parts = node.is_part + sum(c.parts for c in _inner(node))
+    top = root
+    while not top.is_part and (only := [c for c in _inner(top) if c.parts == root.parts]):
+        top = only[0]
+    around = [] if _inside(top, ("article",)) else [top]
+    for node in around:
+        for child in [] if node.is_part else _inner(node):
+            if child.parts:
+                around.append(child)
+            elif child.name not in INLINE and 2 * child.link_chars > child.chars:
+                child.skipped = True
+    return top
 
 
 def text_of(element: Element) -> str:
