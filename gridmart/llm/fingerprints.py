@@ -34,14 +34,19 @@ def _run_hashes(chars: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def _one_run(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, position) of a text of fewer than 2 K characters taken as one run."""
+    size = K if len(chars) < K else 2 * K
+    padded = np.concatenate((chars, np.zeros(size - len(chars), dtype="<u4")))
+    return (mix(_run_hashes(padded, size)) >> np.uint64(32)).astype("<u4"), np.zeros(1, dtype="<u4")
+
+
 def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(32-bit hashes, positions) of the closed syncmers of a whole text. A text
-    shorter than K is taken as one run; an empty one has none."""
+    that has none, as all shorter than K and some shorter than 2 K - S, is taken as
+    one run; an empty one has none."""
     chars = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
-    if len(chars) < K:
-        padded = np.concatenate((chars, np.zeros(K - len(chars), dtype="<u4")))
-        return (mix(_run_hashes(padded, K)) >> np.uint64(32)).astype("<u4")[: len(chars)], np.zeros(min(len(chars), 1), dtype="<u4")
-    hashes, places = [], []
+    hashes, places = [np.zeros(0, dtype="<u4")], [np.zeros(0, dtype="<u4")]
     for at in range(0, len(chars) - K + 1, STRETCH):
         some = chars[at : at + STRETCH + K - 1]
         inner = mix(_run_hashes(some, S))
@@ -53,6 +58,8 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
         found = np.flatnonzero((inner[: len(lowest)] == lowest) | (inner[span - 1 :] == lowest))
         hashes.append((mix(_run_hashes(some, K)[found]) >> np.uint64(32)).astype("<u4"))
         places.append((found + at).astype("<u4"))
+    if len(chars) and not any(map(len, places)):
+        return _one_run(chars)
     return np.concatenate(hashes), np.concatenate(places)
 
 
