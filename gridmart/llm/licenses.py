@@ -10,7 +10,6 @@ five-word shingles that the text has at that place.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,10 +46,10 @@ def _words(text: Column) -> Column:
 
 def _windows(pairs: Column, starts: Column) -> Column:
     """Array of the windows at starts: the first word ``at`` and the band
-    values, the smallest hash of the window's pairs in each of BANDS orders."""
-    masks = F.array(*(F.lit(random.Random(17 + i).getrandbits(63)) for i in range(BANDS)))
-    least = lambda at, mask: F.least(*(F.get(pairs, at + i).bitwiseXOR(mask) for i in range(WINDOW - 1)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.transform(masks, lambda mask: least(at, mask)).alias("bands")))
+    values, the smallest hash of the window's pairs under each of BANDS seeds."""
+    least = lambda own, seed: F.array_min(F.transform(own, lambda pair: F.xxhash64(pair, F.lit(seed))))
+    bands = lambda at: F.transform(F.array(F.slice(pairs, at + 1, WINDOW - 1)), lambda own: F.array(*(least(own, seed) for seed in range(BANDS))))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.get(bands(at), F.lit(0)).alias("bands")))
 
 
 def _starts(pairs: Column, known: list[int]) -> Column:
