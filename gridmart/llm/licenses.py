@@ -10,7 +10,7 @@ five-word shingles that the text has at that place.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,45 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
 }
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+# Passages of the standard headers and full texts. Each full text has at least one.
+PASSAGES = (
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-4.0", "bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-SA-4.0", "bound by the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC0-1.0", "CC0 1.0 Universal Creative Commons Corporation is not a law firm and does not provide legal services"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0 The accompanying program is provided under the terms of this Eclipse Public License"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0 The accompanying program is provided under the terms of this Eclipse Public License"),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation"),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation"),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation"),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation"),
+    ("MIT", "licensed under the MIT License"),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the Software), to deal in the Software without restriction",
+    ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages"),
+)
+
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), SEPARATOR), lambda w: w != "")
@@ -52,10 +91,17 @@ def _windows(pairs: Column, starts: Column) -> Column:
     return F.transform(starts, lambda at: F.struct(at.alias("at"), F.get(bands(at), F.lit(0)).alias("bands")))
 
 
-def _starts(pairs: Column, known: list[int]) -> Column:
-    """The windows, STEP words apart, that have any of the known pairs. Others
-    can't share a smallest hash with a notice."""
-    places = F.filter(F.transform(pairs, lambda p, i: F.when(p.isin(known), i - i % STEP)), lambda i: i.isNotNull())
+def _run(pairs: Column, at: Column) -> Column:
+    """Hash of the SHINGLE_WORDS words from at on, by their pairs."""
+    return F.xxhash64(*(F.get(pairs, at + i) for i in range(SHINGLE_WORDS - 1)))
+
+
+def _starts(pairs: Column, first: list[int], runs: list[int]) -> Column:
+    """The windows, STEP words apart, at any of the known runs of SHINGLE_WORDS
+    words, which begin with the pairs in first. A text without such a run has no
+    shingle of a notice."""
+    places = F.filter(F.transform(pairs, lambda p, i: F.when(p.isin(first), i)), lambda i: i.isNotNull())
+    places = F.transform(F.filter(places, lambda i: _run(pairs, i).isin(runs)), lambda i: i - i % STEP)
     return F.filter(F.array_distinct(F.concat(places, F.transform(places, lambda i: i - STEP))), lambda at: at >= 0)
 
 
@@ -71,27 +117,30 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " ")))
 
 
-def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Mapping[str, str] = NOTICES) -> DataFrame:
+def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Mapping[str, str] | Iterable[tuple[str, str]] = (*NOTICES.items(), *PASSAGES)) -> DataFrame:
     """(id, license, containment, start_word) of the notices found in each text,
     at the place where most of the notice is there, the first of several.
 
-    notices is a fixed list, which every executor gets. Texts that are null or
+    notices is a fixed list, which every executor gets; a licence may have
+    several. Texts that are null or
     have fewer than five words hold none, as do notices that short. Rows that
     repeat an id count as one document.
     """
     spark = docs.sparkSession
-    known = _read(spark.createDataFrame(list(notices.items()), "license string, notice string"), F.col("notice"))
+    given = [(i, *n) for i, n in enumerate(notices.items() if isinstance(notices, Mapping) else notices)]
+    known = _read(spark.createDataFrame(given, "number int, license string, notice string"), F.col("notice"))
     known = known.where(F.size("words") >= SHINGLE_WORDS)
     every = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - WINDOW))
-    windows = known.select("license", "pairs", F.explode(_windows(F.col("pairs"), every)).alias("window"))
-    bands = windows.select("license", F.explode("window.bands").alias("value")).distinct()
+    windows = known.select("number", "pairs", F.explode(_windows(F.col("pairs"), every)).alias("window"))
+    bands = windows.select("number", F.explode("window.bands").alias("value")).distinct()
     values = [row["value"] for row in bands.select("value").distinct().collect()]
-    pairs = [row["pair"] for row in known.select(F.explode("pairs").alias("pair")).distinct().collect()]
-    longest = max((2 * len(n.split()) for n in notices.values()), default=0)
+    at = F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)).alias("at")
+    runs = known.select("pairs", at).select(F.get("pairs", F.col("at")), _run(F.col("pairs"), F.col("at"))).distinct().collect()
+    longest = max((2 * len(notice.split()) for _, _, notice in given), default=0)
 
     rows = _read(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.col("text"))
     hit = lambda w: F.exists(w["bands"], lambda value: value.isin(values))
-    hits = F.filter(_windows(F.col("pairs"), _starts(F.col("pairs"), pairs)), hit)
+    hits = F.filter(_windows(F.col("pairs"), _starts(F.col("pairs"), sorted({r[0] for r in runs}), [r[1] for r in runs])), hit)
 
     def place(window: Column) -> Column:
         first = F.greatest(F.lit(0), window["at"] - longest)
@@ -99,18 +148,19 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     near = rows.select("id", F.explode(F.transform(hits, place)).alias("near")).select("id", "near.*")
     near = near.select("id", "first", "place", F.explode("bands").alias("value"))
-    retrieved = near.join(F.broadcast(bands), "value").select("id", "license", "first", "place").distinct()
-    own = known.select("license", _shingles(F.col("words")).alias("own"), F.col("words").alias("notice"))
+    retrieved = near.join(F.broadcast(bands), "value").select("id", "number", "first", "place").distinct()
+    own = known.select("number", "license", _shingles(F.col("words")).alias("own"), F.col("words").alias("notice"))
     share = F.size(F.array_intersect("own", _shingles(F.col("place")))) / F.size("own")
-    matches = retrieved.where(F.size("place") >= SHINGLE_WORDS).join(F.broadcast(own), "license").withColumn("containment", share)
-    # Notices that differ in a version share most shingles; the best one counts.
-    most = F.max("containment").over(Window.partitionBy("id", "first"))
-    matches = matches.where(F.col("containment") >= MIN_CONTAINMENT).withColumn("most", most).where("containment = most")
+    matches = retrieved.where(F.size("place") >= SHINGLE_WORDS).join(F.broadcast(own), "number").withColumn("containment", share)
+    matches = matches.where(F.col("containment") >= MIN_CONTAINMENT)
     shingle_at = F.array_position(
         F.transform(F.sequence(F.lit(1), F.size("place") - (SHINGLE_WORDS - 1)), lambda i: F.array_contains("own", F.array_join(F.slice("place", i, SHINGLE_WORDS), " "))), True
     )
-    start = (F.col("first") + shingle_at - 1).cast("long")
-    best = F.min(F.struct((-F.col("containment")).alias("less"), start.alias("start_word")))
+    matches = matches.select("id", "license", "containment", (F.col("first") + shingle_at - 1).cast("long").alias("start_word"))
+    # Notices that differ in a version or a word share most shingles; the best one counts.
+    here = Window.partitionBy("id").orderBy("start_word").rangeBetween(1 - SHINGLE_WORDS, SHINGLE_WORDS - 1)
+    matches = matches.withColumn("most", F.max("containment").over(here)).where("containment = most")
+    best = F.min(F.struct((-F.col("containment")).alias("less"), "start_word"))
     return matches.groupBy(F.col("id").alias(id_col), "license").agg(best.alias("best")).select(
         id_col, "license", (-F.col("best.less")).alias("containment"), "best.start_word"
     )
