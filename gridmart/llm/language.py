@@ -197,7 +197,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, learned from the documents
-    themselves. Texts that are null or hold no letter go."""
+    themselves. Texts that are null, hold no letter or fit two languages about
+    equally go. Where no document has a language, there is nothing to tell
+    languages by, and all documents stay."""
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs
     found = predict_language(spark, model, F.col("text"))
-    return docs.where(found["lang_pred"] != UNKNOWN)
+    return docs.where((found["lang_pred"] != UNKNOWN) & ~found["ambiguous"])
