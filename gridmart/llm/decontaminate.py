@@ -10,6 +10,7 @@ the item exactly, as weighted shingles.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterable
 
@@ -94,25 +95,26 @@ class _Fingerprints:
         self.blocks = []
         for shift, width in BLOCKS:
             flips = [sum(1 << b for b in bits) for r in range(BLOCK_RADIUS + 1) for bits in itertools.combinations(range(width), r)]
-            keys = (self._block(self.prints, shift, width)[:, None] ^ np.array(flips, dtype=np.int64)).ravel()
-            # The windows of block value v stand from firsts[v] up to firsts[v + 1].
-            firsts = np.zeros((1 << width) + 1, dtype=np.int32)
-            np.cumsum(np.bincount(keys, minlength=1 << width), out=firsts[1:])
+            keys = (self._block(self.prints, shift, width)[:, None] ^ np.array(flips, dtype=np.int32)).ravel()
             order = np.argsort(keys, kind="stable")
-            self.blocks.append((shift, width, firsts, (order // len(flips)).astype(np.int32)))
+            # Most block values belong to no window. One bit for each value tells.
+            used = np.zeros(1 << width, dtype=bool)
+            used[keys] = True
+            self.blocks.append((shift, width, np.packbits(used, bitorder="little"), keys[order], (order // len(flips)).astype(np.int32)))
 
     @staticmethod
     def _block(prints: np.ndarray, shift: int, width: int) -> np.ndarray:
-        return ((prints >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.int64)
+        return ((prints >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.int32)
 
     def near(self, prints: np.ndarray) -> set[tuple[int, int]]:
         """(position in prints, item) of all pairs within MAX_DISTANCE bits."""
         found: set[tuple[int, int]] = set()
-        for shift, width, firsts, windows in self.blocks:
+        for shift, width, used, keys, windows in self.blocks:
             block = self._block(prints, shift, width)
-            low = firsts[block]
-            many = firsts[block + 1] - low
-            place = np.repeat(np.arange(len(prints)), many)
+            at = np.flatnonzero((used[block >> 3] >> (block & 7).astype(np.uint8)) & 1)
+            low = np.searchsorted(keys, block[at])
+            many = np.searchsorted(keys, block[at], side="right") - low
+            place = np.repeat(at, many)
             window = windows[np.arange(len(place)) + np.repeat(low - np.cumsum(many) + many, many)]
             close = np.bitwise_count(prints[place] ^ self.prints[window]) <= MAX_DISTANCE
             found.update(zip(place[close].tolist(), self.items[window[close]].tolist()))
@@ -215,6 +217,12 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
+@functools.lru_cache(maxsize=1)
+def _index(items: tuple[tuple[int, str | None], ...]) -> BenchmarkIndex:
+    """The index of a benchmark, built once in each Python worker."""
+    return BenchmarkIndex(items)
+
+
 def find_leaks(spark: SparkSession, benchmark: DataFrame, text: Column, id_col: str = "item_id") -> Column:
     """Array of the benchmark items (item_id, similarity, start_word) that a
     text column holds, empty where there are none.
@@ -223,14 +231,11 @@ def find_leaks(spark: SparkSession, benchmark: DataFrame, text: Column, id_col:
     the corpus, and is sent to every executor.
     """
     items = benchmark.select(F.col(id_col).cast("long"), "text").collect()
-    shared = spark.sparkContext.broadcast([tuple(row) for row in items])
-    built: list[BenchmarkIndex] = []
+    shared = spark.sparkContext.broadcast(tuple(tuple(row) for row in items))
 
     @F.pandas_udf(LEAKS)
     def leaks(texts: pd.Series) -> pd.Series:
-        if not built:
-            built.append(BenchmarkIndex(shared.value))
-        return pd.Series([[dict(zip(("item_id", "similarity", "start_word"), x)) for x in leaks] for leaks in built[0].leaks(texts)], dtype=object)
+        return pd.Series([[dict(zip(("item_id", "similarity", "start_word"), x)) for x in leaks] for leaks in _index(shared.value).leaks(texts)], dtype=object)
 
     return leaks(text)
 
