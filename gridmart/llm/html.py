@@ -13,6 +13,8 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -28,23 +30,60 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Parts of class, id or role names that mark what isn't the article.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Parts of a class, id or role that mark what isn't the article.
+ASIDE = frozenset(
+    "ad ads banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu modal newsletter notice pagination "
+    "popup related search share sharing sidebar social subscribe toolbar widget".split()
 )
+ASIDE_BEGINNINGS = ("advert", "nav", "promo", "sponsor")
+COMMENTS = frozenset("comment comments disqus replies".split())
+# Beside one of these parts the others only tell what a page has or lacks.
+STATES = frozenset("closed count disabled enabled free has hidden hide no not off on open show with without".split())
+ARTICLES = ("article", "main")
 # Elements that a start tag of the given name closes if they are open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # An open element of these names is out of reach of CLOSES and of end tags.
 SCOPES = frozenset("article body div dl html main ol section table td th ul".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<raw>script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)|<[!?][^>]*>|"
-    r"<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.I | re.S,
-)
+_QUOTED = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+_UNQUOTED = r"[^>]*(?:>|\Z)"
+
+
+def _token(end: str) -> re.Pattern[str]:
+    """Comments, scripts, styles and tags; end is what a tag may hold after its name."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b{end}.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
+        rf"<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?:(?P<attributes>{end})|(?P<broken>))",
+        re.I | re.S,
+    )
+
+
+_TOKEN, _BROKEN_TOKEN = _token(_QUOTED), _token(_UNQUOTED)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_PARTS = re.compile(r"[\s_-]+")
+
+
+def _tokens(page: str) -> Iterator[re.Match[str]]:
+    """The page's tokens. From the first tag on whose quotes have no end, quotes mean nothing."""
+    pattern, at = _TOKEN, 0
+    while token := pattern.search(page, at):
+        if token["broken"] is not None:
+            pattern = _BROKEN_TOKEN
+            continue
+        yield token
+        at = token.end()
+
+
+def _marks(attributes: str) -> frozenset[str]:
+    """The parts of names in ASIDE and COMMENTS, with beginnings for names in ASIDE_BEGINNINGS."""
+    found: set[str] = set()
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).lower().split():
+            parts = set(_PARTS.split(name))
+            if not parts & STATES:
+                found |= parts & (ASIDE | COMMENTS)
+                found |= {p for p in parts if p.startswith(ASIDE_BEGINNINGS)}
+    return frozenset(found)
 
 
 @dataclass
@@ -52,6 +91,11 @@ class Element:
     name: str
     parent: Element | None
     skipped: bool
+    # What its names say that it is, if not part of the article.
+    marks: frozenset[str] = frozenset()
+    # Names of open elements, itself included, up to the next one in SCOPES.
+    within: frozenset[str] = frozenset()
+    in_article: bool = False
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -69,33 +113,53 @@ def parse(page: str) -> Element:
     """The page's elements as a tree. Unclosed and misnested tags are mended
     the way browsers do it for paragraphs, lists and tables."""
     root = open_ = Element("html", None, False)
-    at = 0
-    for token in _TOKEN.finditer(page):
+    at, opened = 0, Counter()
+    for token in _tokens(page):
         if token.start() > at:
             open_.children.append(html.unescape(page[at : token.start()]))
         at, name = token.end(), (token["name"] or "").lower()
         if not name or name in ("html", "body") and token["end"]:
             continue
         closes = {name} if token["end"] else CLOSES.get(name, set() if name in INLINE else {"p"})
-        node = open_
-        while node.parent and node.name not in closes and (node.name not in SCOPES or token["end"] and name in SCOPES):
-            node = node.parent
-        if node.parent and node.name in closes:
-            open_ = node.parent
+        if opened[name] if token["end"] and name in SCOPES else closes & open_.within:
+            while open_.name not in closes:
+                opened[open_.name] -= 1
+                open_ = open_.parent
+            opened[open_.name] -= 1
+            open_ = open_.parent
         if token["end"]:
             continue
-        marks = " ".join("".join(m) for m in _NAMES.findall(token["attributes"]))
-        header = name == "header" and not _inside(open_, ("article", "main"))
-        skipped = open_.skipped or header or name in SKIPPED or name not in ("html", "body", "article", "main") and bool(MARKED.search(marks))
-        element = Element(name, open_, skipped)
+        marks = frozenset() if name in ("html", "body", *ARTICLES) else _marks(token["attributes"])
+        skipped = open_.skipped or name == "header" and not open_.in_article or name in SKIPPED or bool(marks & COMMENTS)
+        element = Element(name, open_, skipped, marks)
         open_.children.append(element)
         if name not in VOID:
+            element.within = frozenset({name}) if name in SCOPES else open_.within if name in open_.within else open_.within | {name}
+            element.in_article = open_.in_article or name in ARTICLES
+            opened[name] += 1
             open_ = element
     if at < len(page):
         open_.children.append(html.unescape(page[at:]))
+    _skip_marked(root)
     return root
 
 
+def _skip_marked(root: Element) -> None:
+    """Skip elements by their names. A name speaks of the page's layout if its element holds most of
+    the text outside of links and no article or main heading stands elsewhere."""
+    nodes = _elements(root)
+    if not any(n.marks for n in nodes):
+        return
+    held = {id(n): [sum(len(c.strip()) for c in n.children if isinstance(c, str)), n.name in ("h1", *ARTICLES)] for n in nodes}
+    for node in reversed(nodes[1:]):
+        chars, heads = held[id(node)]
+        held[id(node.parent)][0] += 0 if node.name == "a" else chars
+        held[id(node.parent)][1] += heads
+    chars, heads = held[id(root)]
+    for node in nodes:
+        node.skipped = bool(node.marks) and (2 * held[id(node)][0] <= chars or held[id(node)][1] < heads)
+
+
 def _inside(node: Element | None, names: tuple[str, ...]) -> bool:
     while node and node.name not in names:
         node = node.parent
