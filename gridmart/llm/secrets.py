@@ -14,6 +14,7 @@ expected to be random after all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,21 +62,24 @@ def pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least:
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), whole.alias("match"), values.alias("value"))
+    parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole)).alias("before"), whole.alias("match"), values.alias("value"))
 
+    # Starts are gathered in a string, which grows at less cost than an array.
     def place(state: Column, part: Column) -> Column:
         start = state["at"] + F.char_length(part["before"])
+        return F.struct((start + F.char_length(part["match"])).alias("at"), F.concat(state["starts"], start, F.lit(" ")).alias("starts"))
+
+    def span(start: Column, part: Column) -> Column:
         end = start + F.char_length(part["match"])
-        found = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value")
-        )
         return F.struct(
-            end.alias("at"),
-            F.when(F.char_length(part["value"]) >= least, F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"),
-        )
+            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
+
+    def spans(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), place)["starts"]
+        found = F.zip_with(F.split(F.rtrim(starts), " ").cast("array<int>"), parts, span)
+        return F.filter(found, lambda s: F.char_length(s["value"]) >= least)
 
-    none = F.array().cast(SPANS)
-    return F.when(F.size(whole) > 0, F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), place)["found"]).otherwise(none)
+    return F.when(F.size(whole) > 0, _with(parts, spans)).otherwise(F.array().cast(SPANS))
 
 
 KINDS = ("assign", "access", "hex", "random")
@@ -105,13 +109,16 @@ def _randomness(token: Column, encoding: Encoding) -> Column:
     classes = _chi_squared_tail(sum((F.pow(count(c) - share(c), F.lit(2)) / share(c) for c in encoding.classes), zero), len(encoding.classes) - 1)
     middle = (len(alphabet) - 1) / 2
     values = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1 - middle)
-    steps = F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    turns = F.size(F.filter(steps, lambda s: s["a"] * s["b"] < 0))
-    runs = 2 * _upper_tail(F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4))
-    product = F.aggregate(steps, zero, lambda sum_, s: sum_ + s["a"] * s["b"])
+    pairs = lambda v: F.zip_with(F.slice(v, F.lit(1), F.size(v) - 1), F.slice(v, F.lit(2), F.size(v) - 1), lambda a, b: a * b)
     variance = (len(alphabet) ** 2 - 1) / 12
-    serial = 2 * _upper_tail(F.abs(product) / (variance * F.sqrt(n - 1)))
-    return F.least(F.lit(1.0), 4 * F.least(symbols, classes, runs, serial))
+
+    def in_order(products: Column) -> Column:
+        turns = F.size(F.filter(products, lambda p: p < 0))
+        runs = 2 * _upper_tail(F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4))
+        serial = 2 * _upper_tail(F.abs(F.aggregate(products, zero, lambda a, p: a + p)) / (variance * F.sqrt(n - 1)))
+        return F.least(runs, serial)
+
+    return F.least(F.lit(1.0), 4 * F.least(symbols, classes, _with(_with(values, pairs), in_order)))
 
 
 def random_tokens(spans: Column) -> Column:
@@ -127,20 +134,27 @@ def random_tokens(spans: Column) -> Column:
     def judged(tests: Column) -> Column:
         # Weighted Benjamini-Hochberg: weights average 1 over the tokens.
         mean = F.aggregate(tests, F.lit(0.0), lambda a, t: a + t["weight"]) / F.size(tests)
-        ranked = F.array_sort(F.transform(tests, lambda t: F.struct((t["p"] * mean / t["weight"]).alias("p"), t["span"].alias("span"))))
-        kept = F.transform(ranked, lambda t, i: F.when(t["p"] <= FALSE_DISMISSALS * (i + 1) / F.size(ranked), i + 1).otherwise(0))
-        last = F.array_max(kept)
-        return F.transform(F.filter(ranked, lambda t, i: i >= last), lambda t: t["span"])
+        ranked = lambda mean: F.array_sort(F.transform(tests, lambda t: F.struct((t["p"] * mean / t["weight"]).alias("p"), t["span"].alias("span"))))
+        return _with(_with(mean, ranked), lambda ranked: _with(F.size(ranked), lambda n: dismissed(ranked, n)))
+
+    def dismissed(ranked: Column, n: Column) -> Column:
+        last = F.array_max(F.transform(ranked, lambda t, i: F.when(t["p"] <= FALSE_DISMISSALS * (i + 1) / n, i + 1).otherwise(0)))
+        return _with(last, lambda last: F.transform(F.slice(ranked, last + 1, n), lambda t: t["span"]))
+
+    some = lambda spans: F.when(F.size(spans) > 0, _with(F.transform(spans, tested), judged)).otherwise(F.array().cast(SPANS))
+    return _with(spans, some)
+
 
-    # A transform over one element names a value, so that it is computed once.
-    named = F.transform(F.array(F.transform(spans, tested)), judged)
-    return F.when(F.size(spans) > 0, named[0]).otherwise(F.array().cast(SPANS))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use of a value that is computed once, however often use names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets``, spans found by pattern, and ``random_tokens``, further
     spans found by randomness outside of those. Both are empty for a null or
-    empty text and are sorted by start and then kind."""
+    empty text and are sorted by start and then kind. They replace columns of
+    these names."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(
         pattern_spans(text, ASSIGNMENT, "assign", group=2, least=12),
@@ -148,8 +162,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         pattern_spans(text, HEX_RUN, "hex"),
     )
     found = docs.withColumn("secrets", F.array_sort(base)).withColumn("random_tokens", pattern_spans(text, TOKEN, "random"))
-    apart = lambda t: ~F.exists("secrets", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    return found.withColumn("random_tokens", F.array_sort(random_tokens(F.filter("random_tokens", apart))))
+    apart = lambda base: F.filter("random_tokens", lambda t: ~F.exists(base, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return found.withColumn("random_tokens", F.array_sort(random_tokens(_with(F.col("secrets"), apart))))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
