@@ -202,13 +202,16 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_file: str, path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID
+    docs: DataFrame, tokenizer_file: str, path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID,
+    keep_order: bool = False,
 ) -> None:
     """Encode every text, followed by end_id, and write the ids to path.
 
     Documents are written in ascending order of their id, rows without an id
     first and rows that repeat an id in the order of a hash of their text. Each
-    output file covers a range of ids, numbered in ``part``.
+    output file covers a range of ids, numbered in ``part``. With keep_order they
+    stay as they lie in the partitions of docs, and none is moved: for documents
+    that have been shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -244,9 +247,9 @@ def write_token_files(
         if ids:
             yield segment()
 
-    ordered = rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text")
+    ordered = rows if keep_order else rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
     schema = f"part long, start long, n_ids long, doc_ids array<{id_type.simpleString()}>, n_tokens array<long>, block_starts array<long>, words binary, escaped binary"
-    ordered.mapInArrow(encode, schema).write.parquet(path)
+    ordered.select("id", "text").mapInArrow(encode, schema).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
@@ -291,12 +294,12 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
     return store_tokens(spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"), tokenizer_file)
 
 
-def store_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer_file: str | None = None, keep_order: bool = False) -> DataFrame:
     """Write the token files of docs to a new folder under the shared
     checkpoint folder and return (doc_id, start, n_tokens, ids_crc32) as read
     back from them. The tokenizer is TOKENIZER in the folder that the
     environment variable TOKENIZER_DIR names, unless a file is given."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     path = new_path(docs.sparkSession, "token-files")
-    write_token_files(docs, tokenizer_file, path)
+    write_token_files(docs, tokenizer_file, path, keep_order=keep_order)
     return read_token_digests(docs.sparkSession, path)
