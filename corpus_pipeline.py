@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and list what they hold."""
-    return tokens.store_tokens(docs)
+    """Write token files in the order of the mix and list what they hold."""
+    return tokens.store_tokens(docs, keep_order=True)
 
 
 STAGES = [
