@@ -1,15 +1,18 @@
 """Find phrases whose words stand together more often than their parts would suggest.
 
 Phrases are mined as Toivonen proposed. A sample of the texts proposes those that may be
-frequent. One pass over all texts then counts exactly the proposed phrases and their negative
-border: every phrase that was not proposed itself but whose two shorter parts, all words but the
-last and all but the first, were. A phrase can't be frequent unless both of these are, so if the
-border holds no frequent phrase, none was missed. Otherwise what was found joins the proposed
-phrases and a further pass counts what that adds to the border, until nothing is added. There are
-MAX_WORDS full passes at most, however bad the sample.
+frequent. A pass over all texts then counts the proposed phrases and their negative border: every
+phrase that was not proposed itself but whose two shorter parts, all words but the last and all
+but the first, were. A phrase can't be frequent unless both of these are, so if the border holds
+no frequent phrase, none was missed. What is found there joins the proposed phrases, and further
+passes count what that adds to the border, until nothing is added.
 
-Proposed phrases are sent to the executors as a Bloom filter of fixed size. What it lets through
-by mistake is counted as well, so results are exact at any size; a full filter costs time only.
+Most border phrases are rare. The first pass therefore counts only their hashes. Phrases that share
+a hash are counted together, so none is underrated, and those whose hash is frequent are counted
+exactly in the next pass, with what it adds to the border.
+
+Sets of phrases are sent to the executors as Bloom filters of fixed size. What they let through by
+mistake is counted as well, so results are exact at any size; a full filter costs time only.
 
 Everything is counted for each language by itself. A null language counts as UNKNOWN, a null text
 as an empty one. Words are separated by spaces and tabs, phrases don't reach over punctuation or
@@ -20,6 +23,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +42,14 @@ UNKNOWN = "und"
 PER_LANGUAGE = 2000
 # A phrase is part of a longer one if that has at least this percentage of its occurrences.
 PART_OF_PERCENT = 80
-# One text in so many is in the sample. A phrase is proposed from SAMPLE_COUNT occurrences in it.
-SAMPLE_ONE_IN = 8
+# Share of the texts in the sample. A phrase is proposed from SAMPLE_COUNT occurrences in it.
+SAMPLE_SHARE = 0.125
 SAMPLE_COUNT = 2
 FILTER_BITS = 1 << 26
 # The ranking of a language is drawn from the first ones of so many groups of its phrases.
 RANKING_GROUPS = 64
 
+HASHES = "hash long, n long"
 COUNTS = "lang string, phrase string, hash long, n long"
 
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -83,8 +89,8 @@ class PhraseFilter:
     def __or__(self, other: PhraseFilter) -> PhraseFilter:
         return PhraseFilter(self.bits | other.bits)
 
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, PhraseFilter) and np.array_equal(self.bits, other.bits)
+    def includes(self, other: PhraseFilter) -> bool:
+        return not np.any(other.bits & ~self.bits)
 
 
 class _Words:
@@ -124,75 +130,101 @@ class _Words:
         return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())), first, counts
 
 
-def _counted(words: _Words, sizes: range, proposed: PhraseFilter | None, before: PhraseFilter | None) -> Iterator[tuple]:
-    """(phrases, hashes, counts) of the phrases that proposed calls for and before didn't."""
-    wanted = lambda f, hashes: np.ones(len(hashes), dtype=bool) if f is None else f.has(hashes)
-    shorter = None
-    for size in sizes:
-        hashes = words.phrase_hashes(size)
-        if size == 1:
-            places = np.arange(len(hashes) if before is None else 0)
-        else:
-            parts = wanted(proposed, shorter)
-            chosen = parts[:-1] & parts[1:] & (words.pieces[: len(hashes)] == words.pieces[size - 1 :])
-            if before is not None:
-                parts = before.has(shorter)
-                chosen &= ~(parts[:-1] & parts[1:])
-            places = np.flatnonzero(chosen)
-        if len(places):
-            phrases, first, counts = words.count(places, size)
-            yield phrases, hashes[first], counts
-        shorter = hashes
-        if len(hashes) < 2:
-            return
-
-
-def count_phrases(texts: DataFrame, sizes: range, least: int, proposed: PhraseFilter | None = None, before: PhraseFilter | None = None) -> DataFrame:
-    """(lang, phrase, hash, n) of the phrases of texts (lang, text) that occur ``least`` times.
-
-    Without a filter all phrases of these sizes, which begin at 1, are counted; with one, single
-    words and the phrases both of whose shorter parts it has. Those that the filter ``before`` had
-    called for are left out, single words too. The empty phrase has the number of all words.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast((proposed, before))
+@dataclass(frozen=True)
+class Choice:
+    """The phrases that a pass counts: those that ``proposed`` calls for, both of their shorter parts
+    being in it, but ``before`` doesn't, and those in ``frequent``, if that is to be counted now.
+    Without filters all phrases are chosen."""
+
+    sizes: range
+    proposed: PhraseFilter | None = None
+    before: PhraseFilter | None = None
+    frequent: PhraseFilter | None = None
+    count_frequent: bool = False
+
+    def places(self, words: _Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, places, hashes) of the chosen phrases, hashes being those of all places."""
+        both = lambda parts: parts[:-1] & parts[1:]
+        shorter = None
+        for size in self.sizes:
+            hashes = words.phrase_hashes(size)
+            if not len(hashes):
+                return
+            whole = words.pieces[: len(hashes)] == words.pieces[size - 1 :]
+            if size == 1:
+                chosen = whole if self.before is None else np.zeros(len(hashes), dtype=bool)
+            elif self.proposed is None:
+                chosen = whole
+            else:
+                chosen = whole & both(self.proposed.has(shorter))
+                if self.before is not None:
+                    chosen[chosen] = ~both(self.before.has(shorter))[chosen]
+            if self.frequent is not None:
+                known = self.frequent.has(hashes) & whole
+                chosen = chosen | known if self.count_frequent else chosen & ~known
+            yield size, np.flatnonzero(chosen), hashes
+            shorter = hashes
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, _Words]]:
+    langs = batch.column("lang")
+    for lang in langs.unique().to_pylist():
+        texts = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.large_binary())
+        for stretch in _STRETCH.findall(b"\n".join(texts.to_pylist())):
+            yield lang, _Words(stretch, lang)
+
+
+def count_hashes(texts: DataFrame, choice: Choice) -> DataFrame:
+    """(hash, n) of the chosen phrases in texts (lang, text)."""
+    shared = texts.sparkSession.sparkContext.broadcast(choice)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = shared.value
         for batch in batches:
-            langs = batch.column("lang")
-            for lang in langs.unique().to_pylist():
-                text = b"\n".join(batch.column("text").filter(pc.equal(langs, lang)).cast(pa.large_binary()).to_pylist())
-                for stretch in _STRETCH.findall(text):
-                    words = _Words(stretch, lang)
-                    found = list(_counted(words, sizes, *filters))
-                    if filters[1] is None:
-                        found.append((pa.array([""], pa.large_string()), np.zeros(1, np.uint64), np.array([len(words.at)])))
-                    for phrases, hashes, counts in found:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(phrases)), phrases.cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts)],
-                            names=["lang", "phrase", "hash", "n"])
-
-    counts = texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
+            for _, words in _stretches(batch):
+                for _, places, hashes in shared.value.places(words):
+                    found, counts = np.unique(hashes[places], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    return texts.mapInArrow(count, HASHES).groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def count_phrases(texts: DataFrame, choice: Choice) -> DataFrame:
+    """(lang, phrase, hash, n) of the chosen phrases in texts (lang, text). The empty phrase has the
+    number of all words, if frequent phrases are counted."""
+    shared = texts.sparkSession.sparkContext.broadcast(choice)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words in _stretches(batch):
+                found = []
+                for size, places, hashes in shared.value.places(words):
+                    if len(places):
+                        phrases, first, counts = words.count(places, size)
+                        found.append((phrases, hashes[first], counts))
+                if shared.value.count_frequent:
+                    found.append((pa.array([""], pa.large_string()), np.zeros(1, np.uint64), np.array([len(words.at)])))
+                for phrases, hashes, counts in found:
+                    columns = [pa.array([lang] * len(phrases)), phrases.cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "hash", "n"])
+
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, n) of every phrase of up to MAX_WORDS words that occurs min_count times in a
     language, overlapping occurrences included. The empty phrase has the number of all words."""
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).cast("string").alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_ONE_IN)) == 0)
-    proposed, before = PhraseFilter.of(count_phrases(sample, range(1, MAX_WORDS), SAMPLE_COUNT)), None
-    passes = []
-    while True:
-        passes.append(stored(count_phrases(texts, range(1, MAX_WORDS + 1), min_count, proposed, before), "phrase-counts"))
-        grown = proposed | PhraseFilter.of(passes[-1].where((n_words(F.col("phrase")) < MAX_WORDS) & (F.col("phrase") != "")))
-        if grown == proposed:
-            break
-        proposed, before = grown, proposed
-    counts = passes[0]
-    for more in passes[1:]:
-        counts = counts.unionByName(more)
-    return counts.select("lang", "phrase", "n")
+    sizes = range(1, MAX_WORDS + 1)
+    sample = count_hashes(texts.sample(SAMPLE_SHARE, seed=0), Choice(sizes[:-1]))
+    before = PhraseFilter.of(sample.where(F.col("n") >= SAMPLE_COUNT))
+    frequent = PhraseFilter.of(count_hashes(texts, Choice(sizes, before)).where(F.col("n") >= min_count))
+    proposed, passes = before | frequent, []
+    while not passes or not before.includes(proposed):
+        choice = Choice(sizes, proposed, before, frequent, count_frequent=not passes)
+        found = count_phrases(texts, choice).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+        passes.append(stored(found, "phrase-counts"))
+        before, proposed = proposed, proposed | PhraseFilter.of(passes[-1].where("phrase != ''"))
+    return reduce(DataFrame.unionByName, passes).select("lang", "phrase", "n")
 
 
 def n_words(phrase: Column) -> Column:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm.storage import unused_name
+from gridmart.llm import storage
 from gridmart.sources.warehouse import Warehouse, checkpoint_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -108,9 +108,10 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, cache: str, text_col
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(content_digest(F.col(text_col)).alias("digest"), F.xxhash64(id_col).alias("row"), text.alias("text"))
     missing = texts.groupBy("digest").agg(F.min("row").alias("row")).join(known(), "digest", "left_anti")
+    missing = storage.stored(missing, "contents-to-count")  # no text moves where few are new
     counts.append(encode_counts(texts.join(missing, ["digest", "row"], "left_semi"), name, definition), stored)
 
-    digest = unused_name(docs, "digest")
+    digest = storage.unused_name(docs, "digest")
     found = known().select(F.col("digest").alias(digest), F.col("n_tokens").alias(into))
     return docs.drop(into).withColumn(digest, content_digest(F.col(text_col))).join(found, digest, "left").drop(digest)
 

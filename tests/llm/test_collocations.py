@@ -43,9 +43,9 @@ def _rows(n):
     return rows + [(t, "en") for t in odd] + [("the of", "fr")] * 40
 
 
-@pytest.mark.parametrize("sampled", [2, 1_000_000])
+@pytest.mark.parametrize("sampled", [0.5, 0.0])
 def test_collocations_equal_a_plain_count(spark, monkeypatch, sampled):
-    monkeypatch.setattr(collocations, "SAMPLE_ONE_IN", sampled)
+    monkeypatch.setattr(collocations, "SAMPLE_SHARE", sampled)
     rows = _rows(300)
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "text string, lang string, phrase string, n int").repartition(3)
     found = collocations.collocations(docs, min_count=12, top=25)
