@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import approx as apx
-from gridmart.operators import bridge
+from gridmart.operators import bridge, forecast
 from gridmart.operators import calendar as cal
 from gridmart.operators import deliveries as dlv
 from gridmart.operators import ingest as ing
@@ -39,17 +40,19 @@ def models(spark: SparkSession, sf_dir: str) -> ModelSet:
     return models_from_raw(read_raw_tables(spark, sf_dir), FIXED_LOADED_AT)
 
 
-def job_warehouse(spark: SparkSession, sf_dir: str, job: str) -> Warehouse:
-    """A warehouse of its own for one run of a job over one input folder, under
-    the session's warehouse. Jobs that keep tables up to date over many runs
-    use the operators of gridmart.plans with a warehouse of their choice."""
-    tag = os.path.basename(os.path.normpath(sf_dir)) or "data"
-    return Warehouse(spark, f"{default_warehouse_root(spark)}/{job}/{tag}-{uuid.uuid4().hex[:12]}")
+def job_warehouse(spark: SparkSession, sf_dir: str, job: str, fresh: bool = False) -> Warehouse:
+    """The warehouse of a job over one input folder, under the session's warehouse. A later run of
+    the job replaces its tables. Jobs that replay all deliveries into a table take a fresh warehouse
+    for each run; those that keep such a table up to date over many runs use the operators of
+    gridmart.plans with a warehouse of their choice."""
+    folder = os.path.normpath(sf_dir)
+    tag = f"{os.path.basename(folder) or 'data'}-{zlib.crc32(folder.encode()):08x}"
+    return Warehouse(spark, f"{default_warehouse_root(spark)}/{job}/{tag}" + (f"/{uuid.uuid4().hex[:12]}" if fresh else ""))
 
 
 def stored(spark: SparkSession, sf_dir: str, df: DataFrame, name: str) -> DataFrame:
-    """Store df as table `name` of a warehouse of its own, under that name in
-    SQL too, and read it back."""
+    """Store df as table `name` in place of the one that the last run stored,
+    under that name in SQL too, and read it back."""
     wh = job_warehouse(spark, sf_dir, name)
     wh.replace(df, name)
     wh.publish(name)
@@ -387,7 +390,7 @@ def end_to_end_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_sales_versions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all landed deliveries into this job's current-sales table."""
-    wh = job_warehouse(spark, sf_dir, "upsert_sales_versions")
+    wh = job_warehouse(spark, sf_dir, "upsert_sales_versions", fresh=True)
     table = incremental.CurrentSalesTable(wh)
     table.merge(models(spark, sf_dir).landed_sales)
     return table.current()
@@ -396,7 +399,7 @@ def upsert_sales_versions_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_monthly_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Process deliveries quarter by quarter of arrival, refreshing only the
     store-months each quarter touches; returns the maintained mart."""
-    wh = job_warehouse(spark, sf_dir, "refresh_monthly_mart_incremental")
+    wh = job_warehouse(spark, sf_dir, "refresh_monthly_mart_incremental", fresh=True)
     m = models(spark, sf_dir)
     agg = incremental.IncrementalAggregate(wh, incremental.MONTHLY_MART)
     arrival = F.date_trunc("quarter", F.col("received_at"))
@@ -463,3 +466,10 @@ def repair_rejected_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
         wh.replace(df, name)
         wh.publish(name)
     return wh.read("repaired_sales")
+
+
+def forecast_store_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast every store's transactions a day for the last year of the outage plan."""
+    raw = read_raw_tables(spark, sf_dir)
+    schedule = cal.expand_outage_schedule(spark, raw.outage_months, raw.stage_adjustments)
+    return forecast.forecast_store_transactions(models(spark, sf_dir).stg_sales, schedule)

@@ -22,7 +22,7 @@ from gridmart.plans.models import ModelSet
 from gridmart.schemas import FACT_SALES_COLUMNS, MART_MONTHLY_COLUMNS
 from gridmart.sources.files import write_csv
 from gridmart.sources.raw import RawTables
-from gridmart.sources.warehouse import Warehouse
+from gridmart.sources.warehouse import PublishedTables, Warehouse
 
 LOG = logging.getLogger(__name__)
 FACT_PARTITIONS = ("sale_year", "sale_month")
@@ -70,18 +70,29 @@ def publish_views(models: ModelSet) -> None:
         view.createOrReplaceTempView(name)
 
 
-def publish_marts(warehouse: Warehouse, models: ModelSet, partition_fact: bool = True) -> None:
+def write_marts(warehouse: Warehouse, models: ModelSet, partition_fact: bool = True) -> None:
     """Fully rebuild the dimensions, the fact (partitioned by sale year and
-    month) and the monthly mart (from the stored fact, in year, month, store
-    order), and publish them under their names in SQL."""
+    month) and the monthly mart (from the stored fact)."""
     warehouse.replace(models.dim_products, "dim_products")
     warehouse.replace(models.dim_stores, "dim_stores")
     warehouse.replace(models.fact_sales, "fact_sales", FACT_PARTITIONS if partition_fact else ())
     warehouse.replace(marts.mart_monthly_revenue(read_fact(warehouse)), "mart_monthly_revenue")
+
+
+def publish_marts(warehouse: Warehouse, models: ModelSet, partition_fact: bool = True) -> None:
+    """Rebuild the marts and publish them under their names in SQL."""
+    write_marts(warehouse, models, partition_fact)
     for name in MART_NAMES:
         warehouse.publish(name, FACT_SALES_COLUMNS if name == "fact_sales" else ("*",))
 
 
+def reload_marts(published: PublishedTables, models: ModelSet) -> None:
+    """Replace the published dimensions, fact and mart as a whole. If a table can't be written,
+    readers keep the previous four."""
+    with published.new() as warehouse:
+        write_marts(warehouse, models)
+
+
 def build_models(warehouse: Warehouse, run: LandingRun, partition_fact: bool = True) -> DataFrame:
     """Rebuild views, dimensions, fact and mart from the run's landed tables.
 
@@ -179,6 +190,13 @@ def end_to_end_refresh(raw: RawTables, warehouse: Warehouse, export_root: str, l
     return read_mart(warehouse)
 
 
+def refreshed_sales(raw: RawTables, warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
+    """Land the feeds, rebuild the models and return the stored sales joined to
+    stores and products. Refuses as build_models does."""
+    build_models(warehouse, land_raw_datasets(raw, warehouse, loaded_at))
+    return StoredModels(warehouse).sales_star
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

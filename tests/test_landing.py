@@ -120,10 +120,3 @@ def test_csv_feeds_land_as_parquet_feeds_do(spark, small_dir, tmp_path):
     assert run.all_landed
     refresh.build_models(wh, run)
     assert_same_rows(refresh.read_fact(wh).collect(), jobs.models(spark, small_dir).fact_sales.collect(), "fact")
-
-
-def test_csv_files_with_other_headers_are_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("store_id,name\nS1,First\n")
-    (tmp_path / "b.csv").write_text("name,store_id\nSecond,S2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_csv(spark, str(tmp_path), RAW_STORES).collect()
