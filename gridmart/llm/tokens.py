@@ -246,6 +246,7 @@ def write_token_files(
                         start, ids, texts, total = start + total, [], [], 0
         if ids:
             yield segment()
+        pa.default_memory_pool().release_unused()  # the worker goes on with other tasks
 
     ordered = rows if keep_order else rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
     schema = f"part long, start long, n_ids long, doc_ids array<{id_type.simpleString()}>, n_tokens array<long>, block_starts array<long>, words binary, escaped binary"
