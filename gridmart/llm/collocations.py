@@ -56,8 +56,8 @@ _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[list(b" \t")] = 1
 _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 2
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-# About 4 MB of text up to where a phrase must end.
-_STRETCH = re.compile(rb"(?s).{1,4194304}[^.,;:!?\n\x0b\x0c\r]*")
+# About 1 MB of text, up to where a phrase must end.
+_STRETCH = re.compile(rb"(?s).{1,1048576}[^.,;:!?\n\x0b\x0c\r]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,7 +105,7 @@ class _Words:
         offsets = np.concatenate(([0], np.cumsum(edges[1::2] - starts)))
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(chars[inside])).dictionary_encode()
         self.distinct, self.at = words.dictionary, words.indices.to_numpy().astype(np.int64)
-        self.pieces = np.cumsum(kinds == 2)[starts]
+        self.pieces = np.cumsum(kinds == 2, dtype=np.int32)[starts]
         hashes = np.fromiter((xxh3_64_intdigest(w) for w in self.distinct.to_pylist()), np.uint64, len(self.distinct))
         self.hashes, self.seed = hashes[self.at], np.uint64(xxh3_64_intdigest(lang))
 
@@ -170,8 +170,8 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, _Words]]:
     langs = batch.column("lang")
     for lang in langs.unique().to_pylist():
         texts = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.large_binary())
-        for stretch in _STRETCH.findall(b"\n".join(texts.to_pylist())):
-            yield lang, _Words(stretch, lang)
+        for stretch in _STRETCH.finditer(b"\n".join(texts.to_pylist())):
+            yield lang, _Words(stretch[0], lang)
 
 
 def count_hashes(texts: DataFrame, choice: Choice) -> DataFrame:
