@@ -10,7 +10,6 @@ language, so a few wrong bits don't change the answer.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ EXHAUSTIVE_LANGUAGES = 5
 
 PREDICTION = "lang_pred string, score double, ambiguous boolean"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CLASS = np.full(256, 32, dtype=np.uint32)
 for _c in b"abcdefghijklmnopqrstuvwxyz":
     _CLASS[_c] = _c
@@ -88,7 +86,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, a score from 0 to 1, and whether another is about as near."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         loss = (self.trust * np.log1p(np.exp(-self.code * self.margins(trigram_counts(text))))).sum(axis=1)
         share = np.exp(len(self.languages) * (loss.min() - loss))

@@ -24,6 +24,8 @@ NEIGHBOURS = 15
 SHARPNESS = 8
 # Labelled texts learned from, at most about this many.
 MAX_LABELLED = 4_000
+# Bytes of a text whose shapes are counted at a time.
+STRETCH = 1 << 20
 # Texts compared with all labelled ones at a time.
 BLOCK = 256
 
@@ -38,8 +40,9 @@ def shape_terms(text: str | None) -> np.ndarray:
     last, which counts words that repeat the word before."""
     counts = np.zeros(TERMS)
     data = np.frombuffer(f" {text or ''} ".encode("utf-8", "replace"), dtype=np.uint8)
-    for at in range(0, len(data), 1 << 20):
-        shapes = _SHAPE[data[at : at + (1 << 20)]]
+    shapes = _SHAPE[:0]
+    for at in range(0, len(data), STRETCH):
+        shapes = np.append(shapes[-2:], _SHAPE[data[at : at + STRETCH]])
         shapes = shapes[np.append(True, shapes[1:] != shapes[:-1])]
         grams = (shapes[:-2] << np.uint32(16)) | (shapes[1:-1] << np.uint32(8)) | shapes[2:]
         counts += np.bincount(((grams * np.uint32(2654435761)) >> np.uint32(8)) % np.uint32(TERMS - 1), minlength=TERMS)

@@ -41,8 +41,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _slices(data: bytes) -> list[bytes]:
     out, at = [], 0
     while len(data) - at > SLICE_BYTES:
-        cut = data.rfind(b" ", at + 1, at + SLICE_BYTES)
-        cut = cut if cut > 0 else at + SLICE_BYTES
+        between = np.flatnonzero(_LETTERS[np.frombuffer(data, np.uint8, SLICE_BYTES - 1, at + 1)] == 0)
+        cut = at + 1 + int(between[-1]) if len(between) else at + SLICE_BYTES
         out.append(data[at:cut])
         at = cut
     return [*out, data[at:]]
