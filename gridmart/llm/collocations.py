@@ -223,7 +223,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         choice = Choice(sizes, proposed, before, frequent, count_frequent=not passes)
         found = count_phrases(texts, choice).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
         passes.append(stored(found, "phrase-counts"))
-        before, proposed = proposed, proposed | PhraseFilter.of(passes[-1].where("phrase != ''"))
+        parts = passes[-1].where((F.col("phrase") != "") & (n_words(F.col("phrase")) < MAX_WORDS))
+        before, proposed = proposed, proposed | PhraseFilter.of(parts)
     return reduce(DataFrame.unionByName, passes).select("lang", "phrase", "n")
 
 
