@@ -54,7 +54,8 @@ def monthly_revenue_with_stage(fact: DataFrame) -> DataFrame:
     )
 
 
-def _gap_columns(high: str, none: str) -> list:
+def revenue_gap(high: str, none: str) -> list:
+    """Difference of two means and the unrounded % change, from the column names of the means."""
     diff = F.col(high) - F.col(none)
     pct = F.when(F.col(none) != 0, diff / F.col(none) * F.lit(100.0))
     return [diff.alias("difference"), pct.alias("pct_change")]
@@ -69,7 +70,7 @@ def high_stage_revenue_gap(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD)
         mean_as_double(F.when(s >= threshold, F.col("revenue"))).alias("high_stage_avg"),
         mean_as_double(F.when(s == 0, F.col("revenue"))).alias("no_outage_avg"),
     )
-    return out.select("high_stage_avg", "no_outage_avg", *_gap_columns("high_stage_avg", "no_outage_avg"))
+    return out.select("high_stage_avg", "no_outage_avg", *revenue_gap("high_stage_avg", "no_outage_avg"))
 
 
 def revenue_drop_by_stage(fact: DataFrame) -> DataFrame:
@@ -85,21 +86,30 @@ def revenue_drop_by_stage(fact: DataFrame) -> DataFrame:
     return with_base.select("loadshed_stage", "days", "avg_daily_revenue", "baseline", drop.alias("drop_pct"))
 
 
-def store_outage_impact(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per store: days and mean daily revenue at heavy stages against stage 0."""
-    per_day = fact.where(F.col("store_id").isNotNull()).groupBy("store_id", "sale_date").agg(
+def store_days(fact: DataFrame) -> DataFrame:
+    """Revenue and stage of each known store's trading days."""
+    return fact.where(F.col("store_id").isNotNull()).groupBy("store_id", "sale_date").agg(
         F.sum("revenue").alias("revenue"), F.max("loadshed_stage").alias("stage")
     )
+
+
+def side_measures(threshold: int) -> list:
+    """Days and mean daily revenue at heavy stages and at stage 0, over store_days."""
     s = F.col("stage")
-    per_store = per_day.groupBy("store_id").agg(
+    return [
         F.count_if(s >= threshold).cast("bigint").alias("high_days"),
         F.count_if(s == 0).cast("bigint").alias("no_outage_days"),
         mean_as_double(F.when(s >= threshold, F.col("revenue"))).alias("high_stage_avg"),
         mean_as_double(F.when(s == 0, F.col("revenue"))).alias("no_outage_avg"),
-    )
+    ]
+
+
+def store_outage_impact(fact: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per store: days and mean daily revenue at heavy stages against stage 0."""
+    per_store = store_days(fact).groupBy("store_id").agg(*side_measures(threshold))
     return per_store.select(
         "store_id", "high_days", "no_outage_days", "high_stage_avg", "no_outage_avg",
-        *_gap_columns("high_stage_avg", "no_outage_avg"),
+        *revenue_gap("high_stage_avg", "no_outage_avg"),
     )
 
 

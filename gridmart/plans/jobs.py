@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import approx as apx
-from gridmart.operators import bridge, forecast
+from gridmart.operators import bridge, confidence, forecast, history
 from gridmart.operators import calendar as cal
 from gridmart.operators import deliveries as dlv
 from gridmart.operators import ingest as ing
@@ -27,8 +27,9 @@ from gridmart.operators import pricing as prc
 from gridmart.operators import quality as qc
 from gridmart.operators import repairs
 from gridmart.operators import reports as rep
+from gridmart.operators import summaries
 from gridmart.operators.ingest import FIXED_LOADED_AT
-from gridmart.plans import incremental, landing, refresh
+from gridmart.plans import arrivals, incremental, landing, refresh
 from gridmart.plans.models import ModelSet, models_from_raw
 from gridmart.schemas import CALENDAR_RULES, PRODUCTS_RULES, SALES_RULES, STORES_RULES, RuleSet
 from gridmart.sources.raw import read_raw_tables
@@ -473,3 +474,37 @@ def forecast_store_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, sf_dir)
     schedule = cal.expand_outage_schedule(spark, raw.outage_months, raw.stage_adjustments)
     return forecast.forecast_store_transactions(models(spark, sf_dir).stg_sales, schedule)
+
+
+# -- past prices, summaries and lasting checks ----------------------------------------------
+
+def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the price periods of all products as a table that sales can be joined to."""
+    return stored(spark, sf_dir, history.product_price_history(models(spark, sf_dir).stg_sales), "product_price_history")
+
+
+def price_sales_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Price sale lines from the stored price periods."""
+    return history.price_sales_by_day(models(spark, sf_dir).stg_sales, product_price_history(spark, sf_dir))
+
+
+def recover_missing_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return history.recover_missing_costs(models(spark, sf_dir).stg_sales)
+
+
+def province_trailing_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the summary per store and month and answer from it."""
+    m = models(spark, sf_dir)
+    summary = stored(spark, sf_dir, summaries.summarise_store_months(m.fact_sales), "store_month_summary")
+    return summaries.province_trailing_months(summary, m.dim_stores)
+
+
+def store_outage_confidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return confidence.store_outage_confidence(models(spark, sf_dir).fact_sales)
+
+
+def quality_report_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check the sales that arrived since the last run and report all days."""
+    checks = arrivals.LandedSalesChecks(job_warehouse(spark, sf_dir, "landed_sales_checks"))
+    checks.update(checks.not_before_last_arrival(models(spark, sf_dir).landed_sales))
+    return checks.report()

@@ -8,6 +8,7 @@ import pytest
 from gridmart.operators import bridge
 from gridmart.operators import calendar as cal
 from gridmart.operators import deliveries as dlv
+from gridmart.operators import history
 from gridmart.operators import ingest as ing
 from gridmart.operators import marts
 from gridmart.operators import outage as out
@@ -15,7 +16,7 @@ from gridmart.operators import pricing as prc
 from gridmart.operators import quality as qc
 from gridmart.operators import reports as rep
 from gridmart.operators import staging as stg
-from gridmart.plans import jobs, landing, refresh
+from gridmart.plans import arrivals, jobs, landing, refresh
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -92,6 +93,10 @@ CASES = {
     "province_outage_exposure": (jobs.province_outage_exposure, out.PROVINCE_OUTAGE_EXPOSURE_SQL),
     "monthly_revenue_bridge": (jobs.monthly_revenue_bridge, bridge.MONTHLY_REVENUE_BRIDGE_SQL),
     "feed_delivery_profile": (jobs.feed_delivery_profile, dlv.FEED_DELIVERY_PROFILE_SQL),
+    "product_price_history": (jobs.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
+    "price_sales_by_day": (jobs.price_sales_by_day, history.PRICE_SALES_BY_DAY_SQL),
+    "recover_missing_costs": (jobs.recover_missing_costs, history.RECOVER_MISSING_COSTS_SQL),
+    "quality_report_incremental": (jobs.quality_report_incremental, arrivals.LANDED_SALES_CHECKS_SQL),
 }
 
 ODD_CASES = [
@@ -102,7 +107,8 @@ ODD_CASES = [
     "calendar_plan_mismatches", "outage_streaks", "quality_report", "store_outage_impact",
     "reject_reasons_by_month", "feed_delivery_profile", "outage_hour_revenue_curve", "store_resilience_rank",
     "outage_recovery_profile", "outage_lost_revenue", "store_trading_gaps",
-    "province_outage_exposure", "monthly_revenue_bridge",
+    "province_outage_exposure", "monthly_revenue_bridge", "product_price_history", "price_sales_by_day",
+    "recover_missing_costs", "quality_report_incremental",
 ]
 
 
