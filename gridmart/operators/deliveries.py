@@ -85,15 +85,20 @@ def fact_sales_current(landed_sales: DataFrame, stg_loadshedding: DataFrame) ->
 
 def duplicate_sale_ids(landed_sales: DataFrame) -> DataFrame:
     """Sale ids found in two or more landed rows, with their distinct value
-    versions and distinct deliveries."""
+    versions and distinct deliveries.
+
+    Few ids repeat, so ids are counted first and only the rows of repeated
+    ones are compared.
+    """
+    known = landed_sales.where(F.col("sale_id").isNotNull())
+    repeated = known.groupBy("sale_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("sale_id")
     versions = F.count_distinct(F.struct(*[F.col(c) for c in VALUE_COLUMNS if c != "source_file"]))
     deliveries = F.count_distinct(F.struct("source_file", "received_at"))
-    per = landed_sales.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(
+    return known.join(repeated, "sale_id", "left_semi").groupBy("sale_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("occurrences"),
         versions.cast("bigint").alias("versions"),
         deliveries.cast("bigint").alias("deliveries"),
     )
-    return per.where(F.col("occurrences") >= 2)
 
 
 def late_arrival_profile(landed_sales: DataFrame) -> DataFrame:

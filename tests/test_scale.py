@@ -52,3 +52,9 @@ def test_only_unusual_text_is_compared_with_all_whitespace(spark):
     assert "CASE WHEN" in plan(df.select(strip_text("t")))
     found = df.select("t", strip_text("t").alias("s"), clean_text("t").alias("c")).collect()
     assert all(r["s"] == (None if r["t"] is None else r["t"].strip(WHITESPACE)) and r["c"] == (r["s"] or None) for r in found)
+
+
+def test_only_rows_of_repeated_ids_are_compared(landed):
+    found = deliveries.duplicate_sale_ids(landed)
+    assert "LeftSemi" in plan(found)
+    assert sorted(map(tuple, found.collect())) == [("T1", 2, 2, 2), ("T2", 2, 1, 1)]
