@@ -138,7 +138,7 @@ class GroupedAggregate:
 MONTHLY_MART = GroupedAggregate(
     name="mart_monthly_revenue",
     keys=("sale_year", "sale_month", "store_id"),
-    aggregate=lambda fact: fact.groupBy(*marts.MONTH_KEYS).agg(*marts.monthly_measures()),
+    aggregate=marts.monthly_groups,
     columns=MART_MONTHLY_COLUMNS,
     order=("sale_year", "sale_month", "store_id"),
     staged_keys=lambda: [F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"),
