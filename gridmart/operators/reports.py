@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import MONEY_TOTAL, ratio_as_double
-from gridmart.operators.marts import margin_pct, model_sql, with_lookup
+from gridmart.operators.marts import margin_pct, model_sql, sales_per_group, with_lookup
 from gridmart.sources.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
 
@@ -218,12 +218,10 @@ def top_stores_per_month(fact: DataFrame, n: int = 3) -> DataFrame:
 
 def store_daily_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, units, transactions and stage per store and trading day."""
-    return fact.groupBy("store_id", "sale_date").agg(
-        _revenue().alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("sale_id").cast("bigint").alias("transactions"),
-        F.max("loadshed_stage").alias("loadshed_stage"),
-    )
+    measures = [_revenue().alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
+                F.max("loadshed_stage").alias("loadshed_stage")]
+    return sales_per_group(fact, ("store_id", "sale_date"), measures, "transactions").select(
+        "store_id", "sale_date", "revenue", "units", "transactions", "loadshed_stage")
 
 
 def store_revenue_by_severity(fact: DataFrame) -> DataFrame:
