@@ -37,7 +37,9 @@ def kpi_measures() -> list[Column]:
 def revenue_kpis(fact: DataFrame) -> DataFrame:
     """One row of headline figures. Sales with NULL cogs add revenue but no
     profit to the margin."""
-    return fact.agg(*kpi_measures())
+    revenue, _, margin = kpi_measures()
+    return sales_per_group(fact, (), [revenue, margin], "total_transactions").select(
+        "total_revenue", "total_transactions", "gross_margin_pct")
 
 
 def slice_sales(

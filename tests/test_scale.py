@@ -58,3 +58,18 @@ def test_only_rows_of_repeated_ids_are_compared(landed):
     found = deliveries.duplicate_sale_ids(landed)
     assert "LeftSemi" in plan(found)
     assert sorted(map(tuple, found.collect())) == [("T1", 2, 2, 2), ("T2", 2, 1, 1)]
+
+
+@pytest.mark.parametrize("report, column", [
+    (marts.mart_monthly_revenue, "total_transactions"), (reports.store_daily_revenue, "transactions"), (reports.revenue_kpis, "total_transactions")])
+def test_ids_are_counted_apart_from_other_measures(fact, report, column):
+    found = report(fact)
+    by_id = [line for line in plan(found).splitlines() if "Aggregate(keys=" in line and "sale_id" in line.split("functions=")[0]]
+    assert by_id and all("functions=[]" in line for line in by_id)
+    assert [r[column] for r in found.collect()] == [3]
+
+
+def test_without_sales_nothing_is_counted(fact):
+    none = fact.where("false")
+    assert marts.mart_monthly_revenue(none).count() == 0
+    assert tuple(reports.revenue_kpis(none).first()) == (None, 0, None)
