@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridmart.operators import marts, reports
-from gridmart.operators.deliveries import current_versions, merge_version_states, version_state
+from gridmart.operators.deliveries import STATE_COLUMNS, current_versions, merge_version_states, version_state
 from gridmart.operators.staging import stage_sales_rows
 from gridmart.schemas import MART_MONTHLY_COLUMNS
 from gridmart.sources.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
@@ -92,17 +92,22 @@ class CurrentSalesTable:
         return None if through is None else int(through)
 
     def state(self) -> DataFrame:
-        """The merged version state: newest base plus later batches."""
+        """The merged version state: newest base plus later batches. Every batch and base holds
+        one row per id, so a table of only one of them is read as it is stored."""
         base_through = self._latest_base()
         parts = []
+        stored = int(base_through is not None)
         if self.warehouse.exists(self._batches()):
             batches = self.warehouse.read(self._batches())
             if base_through is not None:
                 batches = batches.where(F.col("batch") > base_through)
+            stored += batches.select("batch").distinct().count()
             parts.append(batches.drop("batch"))
         if base_through is not None:
             base = self.warehouse.read(self._bases()).where(F.col("through") == base_through)
             parts.append(base.drop("through"))
+        if stored == 1:
+            return parts[-1].select(*STATE_COLUMNS)
         return merge_version_states(*parts)
 
     def compact(self) -> int | None:

@@ -73,3 +73,12 @@ def test_without_sales_nothing_is_counted(fact):
     none = fact.where("false")
     assert marts.mart_monthly_revenue(none).count() == 0
     assert tuple(reports.revenue_kpis(none).first()) == (None, 0, None)
+
+
+def test_one_stored_batch_is_read_without_merging(spark, landed, tmp_path):
+    table = CurrentSalesTable(Warehouse(spark, str(tmp_path)))
+    table.merge(landed)
+    assert "Exchange" not in plan(table.state())
+    once = sorted(table.current().collect())
+    table.merge(landed)
+    assert sorted(table.current().collect()) == once
