@@ -18,8 +18,9 @@ from gridmart.sources.raw import read_raw_tables
 from gridmart.sources.warehouse import Warehouse, checkpoint_root, default_warehouse_root
 from gridmart.streaming import sales as streams
 
-DEFAULT_FILES = 12
-FILES_PER_TRIGGER = 3
+# A micro-batch takes a quarter of the feed, in as many files as a dozen cores can read side by side.
+DEFAULT_FILES = 48
+FILES_PER_TRIGGER = 12
 
 
 def write_deliveries(raw_sales: DataFrame, landing_dir: str, files: int) -> None:
