@@ -7,9 +7,10 @@ but the first, were. A phrase can't be frequent unless both of these are, so if
 no frequent phrase, none was missed. What is found there joins the proposed phrases, and further
 passes count what that adds to the border, until nothing is added.
 
-Most border phrases are rare. The first pass therefore counts only their hashes. Phrases that share
-a hash are counted together, so none is underrated, and those whose hash is frequent are counted
-exactly in the next pass, with what it adds to the border.
+Most border phrases are rare. The first pass therefore counts only their hashes, of which four bytes
+an occurrence are shuffled. Phrases that share a hash are counted together, so none is underrated,
+and those whose hash is frequent are counted exactly in the next pass, with what it adds to the
+border.
 
 Sets of phrases are sent to the executors as Bloom filters of fixed size. What they let through by
 mistake is counted as well, so results are exact at any size; a full filter costs time only.
@@ -46,10 +47,16 @@ PART_OF_PERCENT = 80
 SAMPLE_SHARE = 0.125
 SAMPLE_COUNT = 2
 FILTER_BITS = 1 << 26
+# Hashes are counted by their last 44 bits: 12 name the part that counts them, 32 are sent to it.
+HASH_PARTS = 1 << 12
+# The two places of a phrase in a filter are taken from these 44 bits.
+FILTER_SHIFTS = (0, 18)
+# So many hashes of a task are packed together, so that each part gets a long run of them.
+PACKED_HASHES = 1 << 20
 # The ranking of a language is drawn from the first ones of so many groups of its phrases.
 RANKING_GROUPS = 64
 
-HASHES = "hash long, n long"
+PACKED = "part long, hashes binary"
 COUNTS = "lang string, phrase string, hash long, n long"
 
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -71,7 +78,7 @@ class PhraseFilter:
     def of(cls, phrases: DataFrame) -> PhraseFilter:
         """The filter of a table with a column hash. Spark sets the bits, and at most
         FILTER_BITS / 64 numbers reach the driver."""
-        places = F.explode(F.array(*(F.shiftrightunsigned("hash", s).bitwiseAND(FILTER_BITS - 1) for s in (0, 32))))
+        places = F.explode(F.array(*(F.shiftrightunsigned("hash", s).bitwiseAND(FILTER_BITS - 1) for s in FILTER_SHIFTS)))
         words = phrases.select(places.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits"))
         found = words.toArrow()
@@ -81,7 +88,7 @@ class PhraseFilter:
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         found = np.ones(len(hashes), dtype=bool)
-        for shift in (0, 32):
+        for shift in FILTER_SHIFTS:
             at = (hashes >> np.uint64(shift)) & np.uint64(64 * len(self.bits) - 1)
             found &= (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
         return found
@@ -174,18 +181,43 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, _Words]]:
             yield lang, _Words(stretch[0], lang)
 
 
-def count_hashes(texts: DataFrame, choice: Choice) -> DataFrame:
-    """(hash, n) of the chosen phrases in texts (lang, text)."""
+def packed_hashes(hashes: np.ndarray, min_count: int) -> pa.RecordBatch:
+    """(part, hashes) of hashes, four bytes for each. More than min_count equal ones tell no more than
+    min_count of them, so the others are left out."""
+    hashes = np.sort(hashes & np.uint64((HASH_PARTS << 32) - 1))
+    kept = np.ones(len(hashes), dtype=bool)
+    kept[min_count:] = hashes[min_count:] != hashes[:-min_count]
+    hashes = hashes[kept]
+    parts, starts = np.unique(hashes >> np.uint64(32), return_index=True)
+    offsets = pa.py_buffer((4 * np.append(starts, len(hashes))).astype(np.int32))
+    packed = pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(hashes.astype(np.uint32))])
+    return pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), packed], names=["part", "hashes"])
+
+
+def frequent_hashes(texts: DataFrame, choice: Choice, min_count: int) -> DataFrame:
+    """The hashes, cut to 44 bits, that the chosen phrases in texts (lang, text) have min_count times."""
     shared = texts.sparkSession.sparkContext.broadcast(choice)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for _, words in _stretches(batch):
                 for _, places, hashes in shared.value.places(words):
-                    found, counts = np.unique(hashes[places], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+                    waiting.append(hashes[places])
+                    size += len(places)
+                if size >= PACKED_HASHES:
+                    yield packed_hashes(np.concatenate(waiting), min_count)
+                    waiting, size = [], 0
+        if size:
+            yield packed_hashes(np.concatenate(waiting), min_count)
+
+    def count(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        hashes = np.sort(np.frombuffer(b"".join(group["hashes"].to_pylist()), dtype=np.uint32))
+        last = hashes[min_count - 1 :]
+        often = np.unique(last[last == hashes[: len(last)]]).astype(np.int64)
+        return pa.table({"hash": often | key[0].as_py() << 32})
 
-    return texts.mapInArrow(count, HASHES).groupBy("hash").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(count, "hash long")
 
 
 def count_phrases(texts: DataFrame, choice: Choice) -> DataFrame:
@@ -215,9 +247,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     language, overlapping occurrences included. The empty phrase has the number of all words."""
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).cast("string").alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     sizes = range(1, MAX_WORDS + 1)
-    sample = count_hashes(texts.sample(SAMPLE_SHARE, seed=0), Choice(sizes[:-1]))
-    before = PhraseFilter.of(sample.where(F.col("n") >= SAMPLE_COUNT))
-    frequent = PhraseFilter.of(count_hashes(texts, Choice(sizes, before)).where(F.col("n") >= min_count))
+    before = PhraseFilter.of(frequent_hashes(texts.sample(SAMPLE_SHARE, seed=0), Choice(sizes[:-1]), SAMPLE_COUNT))
+    frequent = PhraseFilter.of(frequent_hashes(texts, Choice(sizes, before), min_count))
     proposed, passes = before | frequent, []
     while not passes or not before.includes(proposed):
         choice = Choice(sizes, proposed, before, frequent, count_frequent=not passes)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from gridmart.llm import collocations
@@ -68,3 +69,22 @@ def test_long_texts_are_cut_where_phrases_end(monkeypatch):
     text = b"one two three four five six seven, eight nine ten" * 9
     assert b"".join(collocations._STRETCH.findall(text)) == text
     assert all(s[:1] == b"," for s in collocations._STRETCH.findall(text)[1:])
+
+
+def test_frequent_hashes_are_those_that_reach_the_count_over_all_tasks(spark):
+    rows = _rows(200)
+    texts = spark.createDataFrame([(lang or "und", text or "") for text, lang in rows], "lang string, text string").repartition(5)
+    every = collocations.Choice(range(1, 5))
+    counted = collocations.count_phrases(texts, every).where("n >= 9 AND phrase != ''").select("hash").collect()
+    found = [r.hash for r in collocations.frequent_hashes(texts, every, 9).collect()]
+    assert sorted(found) == sorted({r.hash & (1 << 44) - 1 for r in counted})
+
+
+def test_hashes_take_little_more_than_four_bytes_each():
+    hashes = np.random.default_rng(1).integers(0, 1 << 64, 1 << 20, dtype=np.uint64)
+    packed = collocations.packed_hashes(np.concatenate((hashes, np.repeat(hashes[:1], 1000))), 30)
+    assert packed.nbytes < 4.2 * len(hashes)
+    parts = packed.to_pydict()
+    found = np.concatenate([np.frombuffer(h, np.uint32).astype(np.uint64) | np.uint64(part << 32) for part, h in zip(parts["part"], parts["hashes"])])
+    expected = np.concatenate((hashes, np.repeat(hashes[:1], 29))) & np.uint64((1 << 44) - 1)
+    assert np.array_equal(np.sort(found), np.sort(expected))
