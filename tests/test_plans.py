@@ -9,8 +9,10 @@ import io
 import pytest
 
 from gridmart.operators import ingest as ing
-from gridmart.plans import jobs
+from gridmart.plans import jobs, refresh
+from gridmart.plans.models import models_from_raw
 from gridmart.sources.raw import read_raw_tables
+from gridmart.sources.warehouse import Warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -57,3 +59,17 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     assert sales_scans, text
     for line in sales_scans:
         assert "unit_cost" not in line and "received_at" not in line
+
+
+def test_a_month_of_the_fact_is_stored_once_and_not_by_every_task(spark, small_dir, tmp_path):
+    models = models_from_raw(read_raw_tables(spark, small_dir), ing.FIXED_LOADED_AT)
+    models.landed_sales = models.landed_sales.repartition(6)
+    files_open = spark.conf.get(refresh.OPEN_FILES_CONF)
+    warehouse = Warehouse(spark, str(tmp_path))
+    refresh.write_marts(warehouse, models)
+    fact = refresh.read_fact(warehouse)
+    months = fact.select("sale_year", "sale_month").distinct().count()
+    assert months > refresh.MONTHS_AT_ONCE
+    assert len(fact.inputFiles()) == months
+    assert fact.exceptAll(models.fact_sales).isEmpty() and models.fact_sales.exceptAll(fact).isEmpty()
+    assert spark.conf.get(refresh.OPEN_FILES_CONF) == files_open
