@@ -16,6 +16,8 @@ move the failure of their id to the earlier day. One run at a time may write.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from gridmart.sources.warehouse import Warehouse
 
 DELIVERY_KEY = ("source_file", "received_at")
 NOT_NULL = ("sale_id", "date", "store_id", "product_id")
+# Nearly every row has an id of its own, and a task holds all of its ids in memory.
+ROWS_PER_TASK = 500_000
 COUNTS = ("rows", *(f"null_{c}" for c in NOT_NULL), "repeated")
 
 
@@ -64,26 +68,29 @@ class LandedSalesChecks:
         if last >= 0:
             known = broadcast_if_bounded(self._finished("deliveries", last), self.max_broadcast_rows)
             new = landed.join(known, list(DELIVERY_KEY), "left_anti")
-        if new.isEmpty():
+        rows = new.count()
+        if not rows:
             return False
-        by_id = new.groupBy("sale_id", utc_date("received_at").alias("arrival_date")).agg(
+        tasks = ceil(rows / ROWS_PER_TASK)
+        by_day = new.select("sale_id", utc_date("received_at").alias("arrival_date"), *(c for c in NOT_NULL if c != "sale_id"))
+        by_id = by_day.repartition(tasks, "sale_id", "arrival_date").groupBy("sale_id", "arrival_date").agg(
             F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in NOT_NULL if c != "sale_id"))
         self._write(by_id.withColumn("null_sale_id", F.when(F.col("sale_id").isNull(), F.col("rows")).otherwise(0)), "ids", last + 1)
         batch = self.wh.spark.read.parquet(self._batch_path("ids", last + 1))
         earlier = self._finished("ids", last) if last >= 0 else batch.limit(0)
-        added = batch.withColumn("repeated", F.lit(0)).unionByName(self._repeated_ids(batch, earlier), allowMissingColumns=True)
+        added = batch.withColumn("repeated", F.lit(0)).unionByName(self._repeated_ids(batch, earlier, tasks), allowMissingColumns=True)
         self._write(added.groupBy("arrival_date").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS)), "changes", last + 1)
         self._write(new.select(*DELIVERY_KEY).distinct().coalesce(1), "deliveries", last + 1)
         return True
 
-    def _repeated_ids(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _repeated_ids(self, batch: DataFrame, earlier: DataFrame, tasks: int) -> DataFrame:
         """By day, how many more (or fewer) ids fail from that day on, now that the batch is there."""
         ids = batch.where("sale_id IS NOT NULL").select("sale_id", "arrival_date", "rows", F.lit(0).alias("old"))
-        touched = broadcast_if_bounded(ids.select("sale_id").distinct(), self.max_broadcast_rows)
+        touched = broadcast_if_bounded(ids.select("sale_id").repartition(tasks, "sale_id").distinct(), self.max_broadcast_rows)
         known = earlier.join(touched, "sale_id", "left_semi").select("sale_id", "arrival_date", "rows", F.col("rows").alias("old"))
         so_far = Window.partitionBy("sale_id").orderBy("arrival_date")
         fails = lambda rows: F.min(F.when(F.col(rows) >= 2, F.col("arrival_date")))
-        counted = ids.unionByName(known).select("sale_id", "arrival_date", F.sum("rows").over(so_far).alias("now"), F.sum("old").over(so_far).alias("before"))
+        counted = ids.unionByName(known).repartition(tasks, "sale_id").select("sale_id", "arrival_date", F.sum("rows").over(so_far).alias("now"), F.sum("old").over(so_far).alias("before"))
         moved = counted.groupBy("sale_id").agg(fails("now").alias("now"), fails("before").alias("before"))
         days = F.array(*(F.struct(F.col(day).alias("arrival_date"), F.lit(n).alias("repeated")) for day, n in (("now", 1), ("before", -1))))
         return moved.where(~F.col("now").eqNullSafe(F.col("before"))).select(F.inline(days)).where("arrival_date IS NOT NULL")

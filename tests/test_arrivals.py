@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from gridmart.plans import arrivals
 from gridmart.plans.arrivals import LandedSalesChecks
 from gridmart.sources.warehouse import Warehouse
 
@@ -72,3 +73,13 @@ def test_known_deliveries_and_stopped_runs_count_once(spark, tmp_path, monkeypat
     assert later.count() == 25 * 4
     checks.update(later)
     assert reported(checks) == by_brute_force(sales)
+
+
+def test_more_rows_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "ROWS_PER_TASK", 10)
+    sales = made_up_sales()
+    checks = LandedSalesChecks(Warehouse(spark, str(tmp_path)))
+    for days in (sales[:4], sales[4:]):
+        checks.update(spark.createDataFrame([r for part in days for r in part], COLUMNS))
+    assert len(spark.read.parquet(checks._batch_path("ids", 0)).inputFiles()) > 5
+    assert reported(checks) == by_brute_force(sales)
