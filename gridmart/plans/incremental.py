@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from gridmart.operators import marts, reports
 from gridmart.operators.deliveries import STATE_COLUMNS, current_versions, merge_version_states, version_state
 from gridmart.operators.staging import stage_sales_rows
+from gridmart.plans.refresh import MONTHS_AT_ONCE, open_files
 from gridmart.schemas import MART_MONTHLY_COLUMNS
 from gridmart.sources.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from gridmart.sources.warehouse import Warehouse, ensure_checkpoint_dir
@@ -239,9 +240,11 @@ class IncrementalAggregate:
         staged = stage_sales_rows(new_rows).withColumn(MONTH_PARTITION, _month_key("sale_date"))
         staged_path = self.wh.path(self._p(f"staged/batch={batch_id}"))
         written = Observation(f"{self.folder}_batch_{batch_id}")
-        staged.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(
-            MONTH_PARTITION
-        ).parquet(staged_path)
+        # A delivery has sales of few months. A stream runs its batches in a session of their own.
+        with open_files(staged.sparkSession, MONTHS_AT_ONCE):
+            staged.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(
+                MONTH_PARTITION
+            ).parquet(staged_path)
 
         cal_months = self._changed_calendar_months(calendar)
         months = set(cal_months)

@@ -7,10 +7,13 @@ import datetime
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridmart.functions.text import WHITESPACE, clean_text, strip_text
 from gridmart.operators import deliveries, marts, reports, staging
-from gridmart.plans.incremental import CurrentSalesTable
+
+from gridmart.plans.incremental import MONTHLY_MART, CurrentSalesTable, IncrementalAggregate
+from gridmart.plans.refresh import OPEN_FILES_CONF
 from gridmart.sources.warehouse import Warehouse
 
 LANDED = ("sale_id string, date date, store_id string, product_id string, quantity double, unit_price double, "
@@ -27,9 +30,13 @@ def landed(spark):
 
 
 @pytest.fixture(scope="module")
-def fact(spark, landed):
-    calendar = spark.createDataFrame(
+def calendar(spark):
+    return spark.createDataFrame(
         [(DAY, 2, 4, True, "Low")], "loadshed_date date, stage int, hours_without_power int, is_scheduled boolean, severity_label string")
+
+
+@pytest.fixture(scope="module")
+def fact(landed, calendar):
     return marts.fact_sales(staging.stage_sales_rows(landed), calendar)
 
 
@@ -82,3 +89,16 @@ def test_one_stored_batch_is_read_without_merging(spark, landed, tmp_path):
     once = sorted(table.current().collect())
     table.merge(landed)
     assert sorted(table.current().collect()) == once
+
+
+def test_staged_sales_of_few_months_are_written_unsorted(spark, landed, calendar, tmp_path, monkeypatch):
+    open_files, write = {}, DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        open_files[path] = int(spark.conf.get(OPEN_FILES_CONF))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    IncrementalAggregate(Warehouse(spark, str(tmp_path)), MONTHLY_MART).refresh(landed, calendar)
+    assert [n for path, n in open_files.items() if "/staged/" in path] == [8]
+    assert int(spark.conf.get(OPEN_FILES_CONF)) == 0
