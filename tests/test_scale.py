@@ -5,13 +5,15 @@ from __future__ import annotations
 import contextlib
 import datetime
 import io
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gridmart.functions.text import WHITESPACE, clean_text, strip_text
 from gridmart.operators import deliveries, marts, reports, staging
-
+from gridmart.plans import jobs
 from gridmart.plans.incremental import MONTHLY_MART, CurrentSalesTable, IncrementalAggregate
 from gridmart.plans.refresh import OPEN_FILES_CONF
 from gridmart.sources.warehouse import Warehouse
@@ -91,6 +93,23 @@ def test_one_stored_batch_is_read_without_merging(spark, landed, tmp_path):
     assert sorted(table.current().collect()) == once
 
 
+def test_each_refresh_reads_only_its_quarter(spark, landed, calendar, tmp_path, monkeypatch):
+    late = landed.withColumn("received_at", F.col("received_at") + F.expr("interval 4 months"))
+    sales = landed.unionByName(late)
+    batches, refresh = [], IncrementalAggregate.refresh
+
+    def recorded(self, rows, *args, **kwargs):
+        batches.append((rows.count(), plan(rows)))
+        return refresh(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(IncrementalAggregate, "refresh", recorded)
+    monkeypatch.setattr(jobs, "models", lambda *_: SimpleNamespace(landed_sales=sales, stg_loadshedding=calendar))
+    monkeypatch.setattr(jobs, "job_warehouse", lambda *_, **__: Warehouse(spark, str(tmp_path)))
+    found = jobs.refresh_monthly_mart_incremental(spark, "").collect()
+    assert [n for n, _ in batches] == [6, 6] and all("PartitionFilters: [isnotnull(arrival_quarter" in p for _, p in batches)
+    assert [(r["total_transactions"], r["total_units_sold"]) for r in found] == [(3, 12)]
+
+
 def test_staged_sales_of_few_months_are_written_unsorted(spark, landed, calendar, tmp_path, monkeypatch):
     open_files, write = {}, DataFrameWriter.parquet
 
