@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridmart.operators import marts, reports
-from gridmart.operators.deliveries import STATE_COLUMNS, current_versions, merge_version_states, version_state
+from gridmart.operators.deliveries import CURRENT_COLUMNS, STATE_COLUMNS, current_versions, merge_version_states, version_state
 from gridmart.operators.staging import stage_sales_rows
 from gridmart.plans.refresh import MONTHS_AT_ONCE, open_files
 from gridmart.schemas import MART_MONTHLY_COLUMNS
@@ -58,6 +58,10 @@ class CurrentSalesTable:
     map-side. Because the merge is order-free and idempotent, a retried, late
     or duplicated batch never changes the result. compact() writes a new base
     and never removes older folders, so a reader is never left without data.
+
+    Few ids repeat within a batch, so a stream stores its batches as they come,
+    in ``<name>/arrived/batch=N`` (see add). Their rows are grouped by id once,
+    when the table is read or compacted, and not for every batch as well.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_sales_state"):
@@ -67,14 +71,20 @@ class CurrentSalesTable:
     def _batches(self) -> str:
         return f"{self.name}/batches"
 
+    def _arrived(self) -> str:
+        return f"{self.name}/arrived"
+
     def _bases(self) -> str:
         return f"{self.name}/bases"
 
+    def _last_batch(self) -> int | None:
+        stored = [self.warehouse.read(t) for t in (self._batches(), self._arrived()) if self.warehouse.exists(t)]
+        found = [df.agg(F.max("batch")).first()[0] for df in stored]
+        return max((int(last) for last in found if last is not None), default=None)
+
     def next_batch_id(self) -> int:
-        if not self.warehouse.exists(self._batches()):
-            return 0
-        last = self.warehouse.read(self._batches()).agg(F.max("batch")).first()[0]
-        return 0 if last is None else int(last) + 1
+        last = self._last_batch()
+        return 0 if last is None else last + 1
 
     def merge(self, landed_rows: DataFrame, batch_id: int | None = None) -> int:
         """Merge landed sales rows as batch batch_id (default: the next id):
@@ -86,6 +96,12 @@ class CurrentSalesTable:
         state.write.mode("overwrite").parquet(self.warehouse.path(f"{self._batches()}/batch={batch_id}"))
         return batch_id
 
+    def add(self, landed_rows: DataFrame, batch_id: int) -> None:
+        """Merge landed sales rows as batch batch_id with the same result as merge, leaving
+        the grouping by sale_id to the next read or compaction."""
+        rows = landed_rows.where(F.col("sale_id").isNotNull()).select(*CURRENT_COLUMNS)
+        rows.write.mode("overwrite").parquet(self.warehouse.path(f"{self._arrived()}/batch={batch_id}"))
+
     def _latest_base(self) -> int | None:
         if not self.warehouse.exists(self._bases()):
             return None
@@ -93,8 +109,8 @@ class CurrentSalesTable:
         return None if through is None else int(through)
 
     def state(self) -> DataFrame:
-        """The merged version state: newest base plus later batches. Every batch and base holds
-        one row per id, so a table of only one of them is read as it is stored."""
+        """The merged version state: newest base plus later batches. Every merged batch and base
+        holds one row per id, so a table of only one of them is read as it is stored."""
         base_through = self._latest_base()
         parts = []
         stored = int(base_through is not None)
@@ -107,20 +123,24 @@ class CurrentSalesTable:
         if base_through is not None:
             base = self.warehouse.read(self._bases()).where(F.col("through") == base_through)
             parts.append(base.drop("through"))
+        if self.warehouse.exists(self._arrived()):
+            arrived = self.warehouse.read(self._arrived())
+            if base_through is not None:
+                arrived = arrived.where(F.col("batch") > base_through)
+            parts.append(version_state(arrived))
+            stored += 1
         if stored == 1:
             return parts[-1].select(*STATE_COLUMNS)
         return merge_version_states(*parts)
 
     def compact(self) -> int | None:
         """Fold every stored batch into a new base; returns the last batch it covers."""
-        if not self.warehouse.exists(self._batches()):
-            return None
-        last = self.warehouse.read(self._batches()).agg(F.max("batch")).first()[0]
+        last = self._last_batch()
         if last is None or last == self._latest_base():
             return last
         merged = self.state()
-        merged.write.mode("overwrite").parquet(self.warehouse.path(f"{self._bases()}/through={int(last)}"))
-        return int(last)
+        merged.write.mode("overwrite").parquet(self.warehouse.path(f"{self._bases()}/through={last}"))
+        return last
 
     def current(self) -> DataFrame:
         return current_versions(self.state())

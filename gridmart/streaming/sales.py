@@ -80,7 +80,7 @@ def start_upsert_stream(spark: SparkSession, landing_dir: str, warehouse: Wareho
     table = CurrentSalesTable(warehouse, table_name)
     return _start(
         delivery_stream(spark, landing_dir, max_files_per_trigger),
-        lambda df, epoch: table.merge(ingest_sales(df, utc_now_seconds()), batch_id=epoch),
+        lambda df, epoch: table.add(ingest_sales(df, utc_now_seconds()), epoch),
         checkpoint_dir, "upsert_sales", available_now,
     )
 

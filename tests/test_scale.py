@@ -93,6 +93,21 @@ def test_one_stored_batch_is_read_without_merging(spark, landed, tmp_path):
     assert sorted(table.current().collect()) == once
 
 
+def test_arrived_batches_are_grouped_once_on_reading(spark, landed, tmp_path):
+    table = CurrentSalesTable(Warehouse(spark, str(tmp_path)))
+    expected = sorted(deliveries.upsert_sales_versions(landed).collect())
+    later = landed.where("received_at > '2024-03-02'")
+    for number, rows in enumerate((later, landed, landed)):
+        table.add(rows, number)
+    assert plan(table.state()).count("Exchange") == 1
+    assert sorted(table.current().collect()) == expected
+    assert table.compact() == 2
+    table.add(later, 3)
+    assert table.next_batch_id() == 4
+    table.merge(landed)
+    assert sorted(table.current().collect()) == expected
+
+
 def test_each_refresh_reads_only_its_quarter(spark, landed, calendar, tmp_path, monkeypatch):
     late = landed.withColumn("received_at", F.col("received_at") + F.expr("interval 4 months"))
     sales = landed.unionByName(late)
