@@ -15,7 +15,9 @@ touching only what changed:
   logged deliveries are skipped, so re-sending work never double counts;
 * after a batch only the groups that gained rows are recomputed, from every
   staged row of their months (partition pruning reads just those months),
-  and only the month partitions holding them are rewritten;
+  and only the month partitions holding them are rewritten. Groups as small
+  as a store's day are recomputed by whole months, since telling the touched
+  ones apart takes longer than adding them all up again;
 * the staged calendar is snapshotted; dates whose calendar rows changed mark
   their whole months for recomputation.
 
@@ -159,6 +161,7 @@ class GroupedAggregate:
     # never changes them), so touched groups are found without the join.
     staged_keys: Callable[[], list[Column]] = lambda: []
     date_column: str | None = None  # set when the month comes from a date key
+    whole_months: bool = False  # set when groups are nearly as many as sales
 
 
 MONTHLY_MART = GroupedAggregate(
@@ -179,6 +182,7 @@ STORE_DAILY_REVENUE = GroupedAggregate(
     order=("store_id", "sale_date"),
     staged_keys=lambda: [F.col("store_id"), F.col("sale_date")],
     date_column="sale_date",
+    whole_months=True,
 )
 
 
@@ -271,10 +275,10 @@ class IncrementalAggregate:
         touched = None
         if written.get["rows"]:
             batch_staged = self.spark.read.parquet(staged_path)
+            # One row per touched month: bounded by the calendar, not by sales.
+            months |= {r[0] for r in batch_staged.select(MONTH_PARTITION).distinct().collect()}
             touched = batch_staged.select(*self.spec.staged_keys()).distinct()
             touched = touched.withColumn(MONTH_PARTITION, self._month_of(touched))
-            # One row per touched month: bounded by the calendar, not by sales.
-            months |= {r[0] for r in touched.select(MONTH_PARTITION).distinct().collect()}
         if months:
             self._recompute(sorted(months), touched, cal_months, calendar)
 
@@ -296,6 +300,9 @@ class IncrementalAggregate:
             .drop("batch", MONTH_PARTITION)
         )
         fact = marts.fact_sales(all_staged, calendar, self.max_broadcast_rows)
+        if self.spec.whole_months:
+            self._replace_months(self._by_month(self.spec.aggregate(fact)))
+            return
         fact = fact.withColumn(MONTH_PARTITION, self._month_of(fact))
         key_cols = self.spec.keys + (MONTH_PARTITION,)
         keys = fact.where(F.col(MONTH_PARTITION).isin(cal_months) if cal_months else F.lit(False)).select(*key_cols)
@@ -303,8 +310,7 @@ class IncrementalAggregate:
             keys = keys.unionByName(touched.select(*key_cols))
         keys = broadcast_if_bounded(keys.distinct(), self.max_broadcast_rows)
         to_do = fact.join(keys, _null_safe_on(fact, keys, key_cols), "left_semi")
-        fresh = self.spec.aggregate(to_do.drop(MONTH_PARTITION))
-        fresh = fresh.withColumn(MONTH_PARTITION, self._month_of(fresh)).select(*self.spec.columns, MONTH_PARTITION)
+        fresh = self._by_month(self.spec.aggregate(to_do.drop(MONTH_PARTITION)))
         table = self._p("table")
         if self.wh.exists(table):
             old = self.wh.read(table).where(F.col(MONTH_PARTITION).isin(months))
@@ -313,7 +319,13 @@ class IncrementalAggregate:
             rows = kept.select(*self.spec.columns, MONTH_PARTITION).unionByName(fresh).checkpoint(eager=True)
         else:
             rows = fresh
-        self.wh.replace_partitions(rows, table, (MONTH_PARTITION,))
+        self._replace_months(rows)
+
+    def _by_month(self, groups: DataFrame) -> DataFrame:
+        return groups.withColumn(MONTH_PARTITION, self._month_of(groups)).select(*self.spec.columns, MONTH_PARTITION)
+
+    def _replace_months(self, rows: DataFrame) -> None:
+        self.wh.replace_partitions(rows, self._p("table"), (MONTH_PARTITION,))
 
     def table(self) -> DataFrame:
         """The maintained table in its column order and sort order."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.text import WHITESPACE, clean_text, strip_text
 from gridmart.operators import deliveries, marts, reports, staging
 from gridmart.plans import jobs
-from gridmart.plans.incremental import MONTHLY_MART, CurrentSalesTable, IncrementalAggregate
+from gridmart.plans.incremental import MONTHLY_MART, STORE_DAILY_REVENUE, CurrentSalesTable, IncrementalAggregate
 from gridmart.plans.refresh import OPEN_FILES_CONF
 from gridmart.sources.warehouse import Warehouse
 
@@ -108,6 +108,23 @@ def test_arrived_batches_are_grouped_once_on_reading(spark, landed, tmp_path):
     assert sorted(table.current().collect()) == expected
 
 
+def test_store_days_are_recomputed_by_whole_months(spark, landed, calendar, tmp_path, monkeypatch):
+    plans, replace = [], Warehouse.replace_partitions
+
+    def recorded(self, df, *args):
+        plans.append(plan(df))
+        replace(self, df, *args)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", recorded)
+    days = IncrementalAggregate(Warehouse(spark, str(tmp_path)), STORE_DAILY_REVENUE)
+    first = F.col("source_file") == "a"
+    other = landed.where(~first).withColumn("store_id", F.lit("S2"))
+    days.refresh(landed.where(first), calendar)
+    days.refresh(other, calendar)
+    assert len(plans) == 2 and all("FileScan parquet" in p and "LeftSemi" not in p for p in plans)
+    assert [(r["store_id"], r["units"], r["transactions"]) for r in days.table().collect()] == [("S1", 4, 3), ("S2", 2, 1)]
+
+
 def test_each_refresh_reads_only_its_quarter(spark, landed, calendar, tmp_path, monkeypatch):
     late = landed.withColumn("received_at", F.col("received_at") + F.expr("interval 4 months"))
     sales = landed.unionByName(late)
